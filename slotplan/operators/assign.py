@@ -73,9 +73,12 @@ def uniform_day(elig: DataFrame, seed: int = DEFAULT_RANDOM_SEED) -> DataFrame:
 # Reference SQL (DuckDB). ``eligibility`` is the typed eligibility relation and ``supply`` the
 # per-customer day supply. Large products use HUGEINT so every comparison is exact.
 
-_DRAW_SQL = (
-    "('0x' || substr(md5(concat_ws('|', '{seed}', customer_id::VARCHAR, product)), 1, 13))::BIGINT"
-)
+_DRAW_SQL = "('0x' || substr(md5(concat_ws('|', {seed}, customer_id::VARCHAR, product)), 1, 13))::BIGINT"
+
+
+def _seed_sql(seed) -> str:
+    """SQL text of a seed: an int becomes a string literal, other values are SQL expressions."""
+    return f"'{seed}'" if isinstance(seed, int) else str(seed)
 _VALID_LIST_SQL = (
     "list_filter([CASE WHEN monday = 1 THEN 1 END, CASE WHEN tuesday = 1 THEN 2 END, "
     "CASE WHEN wednesday = 1 THEN 3 END, CASE WHEN thursday = 1 THEN 4 END, "
@@ -86,7 +89,7 @@ _K_SQL = "(monday + tuesday + wednesday + thursday + friday + saturday)"
 
 def random_day_sql(seed: int = DEFAULT_RANDOM_SEED) -> str:
     """DuckDB: end-weighted pick over ``eligibility``."""
-    n = _DRAW_SQL.format(seed=seed)
+    n = _DRAW_SQL.format(seed=_seed_sql(seed))
     return f"""
 SELECT customer_id, product,
        {_VALID_LIST_SQL}[((({n})::HUGEINT * ({_K_SQL} - 1) + 6755399441055744::HUGEINT) // 4503599627370496::HUGEINT)::INTEGER]::INTEGER AS day_id
@@ -96,7 +99,7 @@ FROM eligibility
 
 def uniform_day_sql(seed: int = DEFAULT_RANDOM_SEED) -> str:
     """DuckDB: equal-chance pick over ``eligibility``."""
-    n = _DRAW_SQL.format(seed=seed)
+    n = _DRAW_SQL.format(seed=_seed_sql(seed))
     return f"""
 SELECT customer_id, product,
        {_VALID_LIST_SQL}[((({n})::HUGEINT * {_K_SQL}) // 4503599627370496::HUGEINT + 1)::INTEGER]::INTEGER AS day_id
@@ -105,7 +108,7 @@ FROM eligibility
 
 
 def _roulette_rows_sql(seed: int) -> str:
-    n = _DRAW_SQL.format(seed=seed)
+    n = _DRAW_SQL.format(seed=_seed_sql(seed))
     m = " + ".join(f"(s.{d} > 0)::INT" for d in ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday"))
     nums = [
         f"CASE WHEN s.{d} > 0 THEN s.total - s.{d} ELSE 0 END"
@@ -134,7 +137,7 @@ WHERE {_K_SQL} = m AND m > 1
 
 def assign_days_sql(random_seed: int = DEFAULT_RANDOM_SEED, roulette_seed: int = DEFAULT_ROULETTE_SEED) -> str:
     """DuckDB: the default rule over ``eligibility`` (roulette when k = m > 1, else random)."""
-    n = _DRAW_SQL.format(seed=random_seed)
+    n = _DRAW_SQL.format(seed=_seed_sql(random_seed))
     random_expr = (
         f"{_VALID_LIST_SQL}[((({n})::HUGEINT * ({_K_SQL} - 1) + 6755399441055744::HUGEINT) // 4503599627370496::HUGEINT)::INTEGER]"
     )

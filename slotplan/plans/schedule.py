@@ -78,3 +78,23 @@ def build_schedule(elig: DataFrame, method: str = "assign", **options) -> DataFr
         day_name(F.col("day_id")).alias("day"),
         F.col("fitness"),
     )
+
+
+def roulette_days(
+    elig: DataFrame,
+    seed: int = DEFAULT_ROULETTE_SEED,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """Roulette day for rows valid on all of their customer's m > 1 open days."""
+    from slotplan.functions.days import flag_sum
+    from slotplan.functions.draws import draw_units
+    from slotplan.operators.profile import roulette_pick
+
+    profile = roulette_profile(supply(elig))
+    hot = hot_customers(profile.select("customer_id", "n_lines"), rows_per_task)
+    facts = profile.select("customer_id", "m", *CUT_COLUMNS)
+    rows = salt_rows(elig, hot).join(salt_facts(facts, hot), ["customer_id", SALT_COLUMN])
+    wheel = roulette_pick(draw_units(seed, F.col("customer_id"), F.col("product")))
+    return rows.where((flag_sum() == F.col("m")) & (F.col("m") > 1)).select(
+        "customer_id", "product", wheel.alias("day_id")
+    )
