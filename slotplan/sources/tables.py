@@ -53,7 +53,13 @@ def read_offer_days_csv(spark: SparkSession, path: str) -> DataFrame:
     No schema is given to the reader: an explicit CSV schema binds by position, and the column
     order of an export is not guaranteed. Columns are matched by header name instead.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return _as_text_columns(raw)
 
 
