@@ -65,14 +65,6 @@ def day_mask(prefix: str = "") -> Column:
 def nth_valid_day(index: Column, prefix: str = "") -> Column:
     """Day id of the index-th (1-based) flag equal to 1, scanning Monday to Saturday.
 
-    Pure arithmetic over the six flags, so it stays inside generated code.
+    ``index`` is referenced once, so an expensive index expression is evaluated once per row.
     """
-    running = F.lit(0)
-    expr = F.lit(None).cast("int")
-    branches = []
-    for i, c in enumerate(DAY_COLUMNS, start=1):
-        running = running + F.col(prefix + c)
-        branches.append(((F.col(prefix + c) == 1) & (running == index), i))
-    for cond, i in reversed(branches):
-        expr = F.when(cond, F.lit(i)).otherwise(expr)
-    return expr
+    return F.element_at(valid_day_array(prefix), index)

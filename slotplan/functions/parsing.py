@@ -22,7 +22,10 @@ def parse_customer_id(text: Column) -> Column:
     and values beyond the 64-bit range give NULL.
     """
     t = F.trim(text)
-    return F.when(t.rlike(CUSTOMER_ID_PATTERN), t.try_cast("bigint"))
+    # Only a sign may remain once the digits are removed; the cast then checks the sign's
+    # position and the 64-bit range. Equivalent to CUSTOMER_ID_PATTERN, without a regex.
+    only_sign = F.translate(t, "0123456789", "").isin("", "+", "-")
+    return F.when(only_sign, t.try_cast("bigint"))
 
 
 def product_present(text: Column) -> Column:
@@ -35,7 +38,9 @@ def parse_flag(text: Column) -> Column:
 
     NULL, empty text, ``1.0``, ``2`` and any other text are all 0.
     """
-    return F.when(F.trim(text).rlike(FLAG_ONE_PATTERN), F.lit(1)).otherwise(F.lit(0))
+    # Almost every flag is exactly '0' or '1'; only other texts reach the pattern.
+    slow = F.when(F.trim(text).rlike(FLAG_ONE_PATTERN), F.lit(1)).otherwise(F.lit(0))
+    return F.when(text == "1", F.lit(1)).when(text == "0", F.lit(0)).otherwise(slow)
 
 
 def is_plain_flag(text: Column) -> Column:

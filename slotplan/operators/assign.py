@@ -27,35 +27,60 @@ DEFAULT_ROULETTE_SEED = 42
 METHODS = ("assign", "random", "uniform")
 
 
-def random_pick(seed: int | Column = DEFAULT_RANDOM_SEED) -> Column:
+RANDOM_UNITS = "_n_random"
+ROULETTE_UNITS = "_n_roulette"
+
+
+def with_draws(rows: DataFrame, method: str, random_seed, roulette_seed) -> DataFrame:
+    """Rows plus the integer draws a pick method needs, as columns of their own.
+
+    A pick refers to its draw several times; a separate projection makes Spark compute each MD5
+    once per row instead of once per reference.
+    """
+    draws = [draw_units(random_seed, F.col("customer_id"), F.col("product")).alias(RANDOM_UNITS)]
+    if method == "assign":
+        draws.append(draw_units(roulette_seed, F.col("customer_id"), F.col("product")).alias(ROULETTE_UNITS))
+    return rows.select("*", *draws)
+
+
+def random_pick(seed: int | Column = DEFAULT_RANDOM_SEED, units: Column | None = None) -> Column:
     """End-weighted random day id of a typed eligibility row."""
-    n = draw_units(seed, F.col("customer_id"), F.col("product"))
+    n = units if units is not None else draw_units(seed, F.col("customer_id"), F.col("product"))
     return nth_valid_day(end_weighted_index(n, flag_sum()))
 
 
-def uniform_pick(seed: int | Column = DEFAULT_RANDOM_SEED) -> Column:
+def uniform_pick(seed: int | Column = DEFAULT_RANDOM_SEED, units: Column | None = None) -> Column:
     """Equal-chance day id of a typed eligibility row."""
-    n = draw_units(seed, F.col("customer_id"), F.col("product"))
+    n = units if units is not None else draw_units(seed, F.col("customer_id"), F.col("product"))
     return nth_valid_day(uniform_index(n, flag_sum()))
 
 
 def assign_pick(
-    random_seed: int | Column = DEFAULT_RANDOM_SEED, roulette_seed: int | Column = DEFAULT_ROULETTE_SEED
+    random_seed: int | Column = DEFAULT_RANDOM_SEED,
+    roulette_seed: int | Column = DEFAULT_ROULETTE_SEED,
+    random_units: Column | None = None,
+    roulette_units: Column | None = None,
 ) -> Column:
     """Default rule for a row joined to its customer's roulette profile (m, cut1..cut5)."""
     k = flag_sum()
-    wheel = roulette_pick(draw_units(roulette_seed, F.col("customer_id"), F.col("product")))
-    return F.when((k == F.col("m")) & (F.col("m") > 1), wheel).otherwise(random_pick(random_seed))
+    n = roulette_units if roulette_units is not None else draw_units(roulette_seed, F.col("customer_id"), F.col("product"))
+    wheel = roulette_pick(n)
+    return F.when((k == F.col("m")) & (F.col("m") > 1), wheel).otherwise(random_pick(random_seed, random_units))
+
 
+def pick(method: str, random_seed: int | Column, roulette_seed: int | Column, drawn: bool = False) -> Column:
+    """Day id column for a pick method; ``assign`` needs the roulette profile columns.
 
-def pick(method: str, random_seed: int | Column, roulette_seed: int | Column) -> Column:
-    """Day id column for a pick method; ``assign`` needs the roulette profile columns."""
+    With ``drawn`` the draws are read from the columns added by ``with_draws``.
+    """
+    ru = F.col(RANDOM_UNITS) if drawn else None
+    wu = F.col(ROULETTE_UNITS) if drawn else None
     if method == "assign":
-        return assign_pick(random_seed, roulette_seed)
+        return assign_pick(random_seed, roulette_seed, ru, wu)
     if method == "random":
-        return random_pick(random_seed)
+        return random_pick(random_seed, ru)
     if method == "uniform":
-        return uniform_pick(random_seed)
+        return uniform_pick(random_seed, ru)
     raise ValueError(f"unknown method {method!r}; expected one of {METHODS}")
 
 

@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotplan.functions.days import DAY_NAMES, day_id_of_name, recognized_day
-from slotplan.operators.assign import DEFAULT_RANDOM_SEED, DEFAULT_ROULETTE_SEED, pick
-from slotplan.operators.profile import CUT_COLUMNS, roulette_profile, supply
-from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, attach_per_customer, hot_customers
+from slotplan.functions.draws import draw_units
+from slotplan.operators.assign import (
+    DEFAULT_RANDOM_SEED,
+    DEFAULT_ROULETTE_SEED,
+    assign_pick,
+    random_pick,
+    uniform_pick,
+)
+from slotplan.operators.profile import roulette_profile, supply
+from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, attach_per_customer
 
 HEURISTIC_METHODS = ("assign", "random", "uniform")
 
@@ -26,16 +33,29 @@ def fitness_by_run(
 
     ``runs`` holds (label, method, random_seed, roulette_seed). Output: run, customer_id, fitness.
     """
-    profile = roulette_profile(supply(elig))
-    hot = hot_customers(profile.select("customer_id", "n_lines"), rows_per_task)
-    joined = attach_per_customer(elig, profile.select("customer_id", "m", *CUT_COLUMNS), hot)
+    joined = attach_per_customer(elig, roulette_profile(supply(elig)), rows_per_task)
+    # Each run's draws get columns of their own, so every MD5 is computed once per line.
+    draws = []
+    for i, (_, method, rs, ws) in enumerate(runs):
+        draws.append(draw_units(rs, F.col("customer_id"), F.col("product")).alias(f"_r{i}"))
+        if method == "assign":
+            draws.append(draw_units(ws, F.col("customer_id"), F.col("product")).alias(f"_w{i}"))
+    drawn = joined.select("*", *draws)
+
+    def run_pick(i: int, method: str):
+        if method == "assign":
+            return assign_pick(random_units=F.col(f"_r{i}"), roulette_units=F.col(f"_w{i}"))
+        if method == "random":
+            return random_pick(units=F.col(f"_r{i}"))
+        return uniform_pick(units=F.col(f"_r{i}"))
+
     picks = F.array(
         *[
-            F.struct(F.lit(label).alias("run"), pick(method, rs, ws).alias("day_id"))
-            for label, method, rs, ws in runs
+            F.struct(F.lit(label).alias("run"), run_pick(i, method).alias("day_id"))
+            for i, (label, method, _, _) in enumerate(runs)
         ]
     )
-    unrolled = joined.select("customer_id", F.explode(picks).alias("p"))
+    unrolled = drawn.select("customer_id", F.explode(picks).alias("p"))
     load = unrolled.groupBy("p.run", "customer_id", "p.day_id").agg(F.count(F.lit(1)).alias("load"))
     return load.groupBy("run", "customer_id").agg(F.max("load").cast("int").alias("fitness"))
 

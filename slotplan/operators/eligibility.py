@@ -164,18 +164,20 @@ def pick_path_counts(raw: DataFrame) -> DataFrame:
     customer-level m is joined back by customer id; see ``plans.skew`` for why this join stays
     balanced when one customer holds a large share of lines.
     """
-    from slotplan.plans.skew import attach_per_customer, customer_line_counts, hot_customers
+    from slotplan.plans.skew import attach_per_customer
 
     lines = raw.select(
         parse_customer_id(F.col("customer_id")).alias("customer_id"),
         F.col("product"),
         *[parse_flag(F.col(c)).alias(c) for c in DAY_COLUMNS],
     ).where(F.col("customer_id").isNotNull() & product_present(F.col("product")))
-    lines = lines.select("customer_id", "product", flag_sum().cast("int").alias("k"))
-    elig = eligibility(raw)
-    open_days = open_day_counts(elig)
-    hot = hot_customers(customer_line_counts(lines))
-    joined = attach_per_customer(lines, open_days, hot, how="left")
+    # Lines without a valid day have all flags 0, so the per-day maximum over all lines equals
+    # the maximum over eligible rows: m comes from the same aggregation as the line count.
+    per_customer = lines.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), *[F.max(c).alias(c) for c in DAY_COLUMNS]
+    ).select("customer_id", "n_lines", flag_sum().cast("int").alias("m"))
+    lines = lines.select("customer_id", "product", *DAY_COLUMNS, flag_sum().cast("int").alias("k"))
+    joined = attach_per_customer(lines, per_customer, how="left")
     path = (
         F.when(F.col("k") == 0, F.lit("no_valid_day"))
         .when(F.col("k") == 1, F.lit("single_day"))

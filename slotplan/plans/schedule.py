@@ -3,12 +3,12 @@
 Plan shape for the default rule:
 
 1. ``supply`` / ``roulette_profile``: one partially aggregated group-by per customer.
-2. Lines and profile meet in a join on (customer_id, salt): the only shuffle of the lines.
-   Hot customers are split over several salts (``plans.skew``).
+2. Lines and profile meet in a join on a balanced key: the only shuffle of the lines. Hot
+   customers' profiles are broadcast and their lines spread over several keys (``plans.skew``).
 3. Day picks are narrow column arithmetic on each joined line.
 4. Loads per (customer, day) and the max per customer are partial aggregations.
-5. Fitness joins back on (customer_id, salt); the lines are still partitioned that way, so only the
-   one-row-per-customer fitness side moves.
+5. Fitness joins back on the same balanced key; the lines are still partitioned by it, so only
+   the one-row-per-customer fitness side moves.
 
 Nothing is collected or cached, and each result is independent of partitioning and line order.
 """
@@ -19,17 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotplan.functions.days import day_name
-from slotplan.operators.assign import DEFAULT_RANDOM_SEED, DEFAULT_ROULETTE_SEED, pick
+from slotplan.operators.assign import DEFAULT_RANDOM_SEED, DEFAULT_ROULETTE_SEED, pick, with_draws
 from slotplan.operators.metrics import customer_fitness, day_load
-from slotplan.operators.profile import CUT_COLUMNS, roulette_profile, supply
+from slotplan.operators.profile import roulette_profile, supply
 from slotplan.plans.skew import (
     DEFAULT_ROWS_PER_TASK,
-    SALT_COLUMN,
-    attach_to_salted,
+    KEY,
+    attach_more,
+    attach_per_customer,
     customer_line_counts,
-    hot_customers,
-    salt_facts,
-    salt_rows,
 )
 
 
@@ -39,39 +37,33 @@ def salted_assignment(
     random_seed: int = DEFAULT_RANDOM_SEED,
     roulette_seed: int = DEFAULT_ROULETTE_SEED,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-) -> tuple[DataFrame, DataFrame]:
-    """Assigned lines (customer_id, _salt, product, day_id) and the hot-customer table."""
-    if method == "assign":
-        profile = roulette_profile(supply(elig))
-        hot = hot_customers(profile.select("customer_id", "n_lines"), rows_per_task)
-        facts = profile.select("customer_id", "m", *CUT_COLUMNS)
-        rows = salt_rows(elig, hot).join(salt_facts(facts, hot), ["customer_id", SALT_COLUMN])
-    else:
-        hot = hot_customers(customer_line_counts(elig), rows_per_task)
-        rows = salt_rows(elig, hot)
-    assigned = rows.select(
-        "customer_id", SALT_COLUMN, "product", pick(method, random_seed, roulette_seed).alias("day_id")
+) -> DataFrame:
+    """Assigned lines: customer_id, _key (the balanced join key), product, day_id."""
+    facts = roulette_profile(supply(elig)) if method == "assign" else customer_line_counts(elig)
+    rows = with_draws(attach_per_customer(elig, facts, rows_per_task), method, random_seed, roulette_seed)
+    return rows.select(
+        "customer_id", KEY, "product", pick(method, random_seed, roulette_seed, drawn=True).alias("day_id")
     )
-    return assigned, hot
 
 
 def assign_days(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
     """One day id per eligible row: customer_id, product, day_id."""
-    assigned, _ = salted_assignment(elig, method, **options)
-    return assigned.drop(SALT_COLUMN)
+    return salted_assignment(elig, method, **options).drop(KEY)
 
 
 def fitness_of(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
     """Per-customer fitness of a pick method, without materialising the schedule rows."""
-    assigned, _ = salted_assignment(elig, method, **options)
-    return customer_fitness(day_load(assigned))
+    return customer_fitness(day_load(salted_assignment(elig, method, **options)))
 
 
 def build_schedule(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
     """The schedule: CustomerId, product, day (name), fitness, one row per eligible row."""
-    assigned, hot = salted_assignment(elig, method, **options)
-    fitness = customer_fitness(day_load(assigned))
-    rows = attach_to_salted(assigned, fitness, hot)
+    rows_per_task = options.get("rows_per_task", DEFAULT_ROWS_PER_TASK)
+    assigned = salted_assignment(elig, method, **options)
+    fitness = day_load(assigned).groupBy("customer_id").agg(
+        F.max("load").cast("int").alias("fitness"), F.sum("load").alias("n_lines")
+    )
+    rows = attach_more(assigned, fitness, rows_per_task)
     return rows.select(
         F.col("customer_id").alias("CustomerId"),
         "product",
@@ -90,11 +82,9 @@ def roulette_days(
     from slotplan.functions.draws import draw_units
     from slotplan.operators.profile import roulette_pick
 
-    profile = roulette_profile(supply(elig))
-    hot = hot_customers(profile.select("customer_id", "n_lines"), rows_per_task)
-    facts = profile.select("customer_id", "m", *CUT_COLUMNS)
-    rows = salt_rows(elig, hot).join(salt_facts(facts, hot), ["customer_id", SALT_COLUMN])
-    wheel = roulette_pick(draw_units(seed, F.col("customer_id"), F.col("product")))
+    rows = attach_per_customer(elig, roulette_profile(supply(elig)), rows_per_task)
+    rows = rows.select("*", draw_units(seed, F.col("customer_id"), F.col("product")).alias("_n"))
+    wheel = roulette_pick(F.col("_n"))
     return rows.where((flag_sum() == F.col("m")) & (F.col("m") > 1)).select(
         "customer_id", "product", wheel.alias("day_id")
     )

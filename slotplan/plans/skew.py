@@ -6,26 +6,32 @@ reaches the shuffle as one partial row per input partition. A join of per-custom
 onto the lines is not: hashing on the customer alone sends every line of the hot account to one
 task.
 
-``attach_per_customer`` therefore joins on (customer_id, salt). Customers with more lines than
-``rows_per_task`` are *hot*; their lines are spread over ``ceil(lines / rows_per_task)`` salts and
-their one fact row is copied once per salt. Everyone else uses salt 0, so the fact table grows only
-by the hot customers' split counts. The hot table is small by construction (at most
-total_lines / rows_per_task rows of two longs), which is what makes broadcasting it safe.
-
-A line's salt mixes its content with the index of the partition it was read from, so identical
-copies of one line spread too, and a task retry recomputes the same salt.
+``attach_per_customer`` splits the facts by size. The facts carry ``n_lines``, the customer's
+line count. Customers with more than ``rows_per_task`` lines are *hot*; there are at most
+total_lines / rows_per_task of them, which bounds the hot facts, so they are broadcast and their
+lines pick them up without moving. All other customers join by shuffle on the key
+(customer_id, _part): ``_part`` is 0 for ordinary lines and 1 + spread for hot lines, where the
+spread mixes the line's content with the index of the partition it was read from (so identical
+copies spread too, and a task retry recomputes the same key). Hot lines therefore scatter over
+``ceil(n_lines / rows_per_task)`` keys instead of one, and find no partner on the shuffled side.
+Both key columns are primitive, so the sort-merge join sorts on a binary prefix.
+
+Both fact subsets come from the same per-customer table, so Spark reads that table's aggregation
+once. The lines keep their key column, and ``attach_more`` joins further facts (for instance the
+fitness computed from them) on the same key without shuffling the lines again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotplan.functions.days import DAY_COLUMNS
 
 # Lines one task should take for a single customer before that customer is split.
 DEFAULT_ROWS_PER_TASK = 1_000_000
-_SALT = "_salt"
+KEY = "_part"
+JOIN_KEY = ["customer_id", KEY]
 _SPLIT = "_n_split"
 
 
@@ -34,57 +40,74 @@ def customer_line_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def hot_customers(line_counts: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Customers with more than ``rows_per_task`` lines, and how many ways to split each.
-
-    Columns: customer_id, _n_split (>= 2). Holds at most total_lines / rows_per_task rows.
-    """
+def _check(rows_per_task: int) -> None:
     if rows_per_task < 1:
         raise ValueError("rows_per_task must be positive")
-    return line_counts.where(F.col("n_lines") > rows_per_task).select(
-        "customer_id", F.ceil(F.col("n_lines") / F.lit(rows_per_task)).cast("int").alias(_SPLIT)
-    )
 
 
-def _row_salt(rows: DataFrame) -> DataFrame:
-    """Rows plus their salt: 0 for ordinary customers, a spread value for hot ones."""
-    content = [F.col(c) for c in ("product", *DAY_COLUMNS) if c in rows.columns]
-    spread = F.pmod(F.xxhash64(*content, F.spark_partition_id()), F.col(_SPLIT))
-    return rows.withColumn(_SALT, F.when(F.col(_SPLIT).isNull(), F.lit(0)).otherwise(spread).cast("int"))
+def _is_hot(rows_per_task: int) -> Column:
+    return F.col("n_lines") > F.lit(rows_per_task)
 
 
-def salt_rows(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Tag each line with its join salt (the hot table is broadcast; it is size-bounded)."""
-    return _row_salt(rows.join(F.broadcast(hot), "customer_id", "left")).drop(_SPLIT)
+def _split(rows_per_task: int) -> Column:
+    return F.ceil(F.col("n_lines") / F.lit(rows_per_task)).cast("int")
 
 
-def salt_facts(per_customer: DataFrame, hot: DataFrame) -> DataFrame:
-    """Copy each hot customer's fact row once per salt; ordinary customers get salt 0."""
-    with_split = per_customer.join(F.broadcast(hot), "customer_id", "left")
-    salts = F.sequence(F.lit(0), F.coalesce(F.col(_SPLIT), F.lit(1)) - 1)
-    return with_split.withColumn(_SALT, F.explode(salts)).drop(_SPLIT)
+def _line_part(rows: DataFrame) -> Column:
+    content = [F.col(c) for c in ("product", *DAY_COLUMNS) if c in rows.columns]
+    spread = F.pmod(F.xxhash64(*content, F.spark_partition_id()), F.col(_SPLIT))
+    return F.when(F.col(_SPLIT).isNull(), F.lit(0)).otherwise(spread + 1).cast("int")
+
+
+def _split_facts(facts: DataFrame, rows_per_task: int, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(hot facts by customer_id with _n_split, cold facts by composite key), both prefixed."""
+    hot = facts.where(_is_hot(rows_per_task)).select(
+        "customer_id", _split(rows_per_task).alias(_SPLIT), *[F.col(c).alias("_h_" + c) for c in keep]
+    )
+    cold = facts.where(~_is_hot(rows_per_task)).select(
+        "customer_id", F.lit(0).alias(KEY), *[F.col(c).alias("_c_" + c) for c in keep]
+    )
+    return hot, cold
 
 
 def attach_per_customer(
-    rows: DataFrame, per_customer: DataFrame, hot: DataFrame, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join one-row-per-customer facts onto lines, splitting hot customers over several tasks.
+    """Join one-row-per-customer ``facts`` (with ``n_lines``) onto lines; adds ``_part``.
 
-    ``how`` is ``inner`` or ``left`` (lines without facts keep NULL fact columns).
+    ``how`` is ``inner`` (lines without facts are dropped) or ``left`` (they keep NULL facts).
     """
+    _check(rows_per_task)
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    joined = salt_rows(rows, hot).join(salt_facts(per_customer, hot), ["customer_id", _SALT], how)
-    return joined.drop(_SALT)
+    keep = [c for c in facts.columns if c != "customer_id"]
+    hot, cold = _split_facts(facts, rows_per_task, keep)
+    keyed = rows.join(F.broadcast(hot), "customer_id", "left").withColumn(KEY, _line_part(rows))
+    # The shuffled side has one row per ordinary customer: it grows with the customer count and
+    # has no size bound that would make broadcasting it safe, so it is joined by sort-merge.
+    joined = keyed.join(cold.hint("shuffle_merge"), JOIN_KEY, "left")
+    out = joined.select(
+        *rows.columns, KEY, *[F.coalesce(F.col("_h_" + c), F.col("_c_" + c)).alias(c) for c in keep]
+    )
+    return out.where(F.col("n_lines").isNotNull()) if how == "inner" else out
 
 
-def attach_to_salted(salted_rows: DataFrame, per_customer: DataFrame, hot: DataFrame) -> DataFrame:
-    """Like ``attach_per_customer`` for rows that already carry their salt column.
+def attach_more(keyed_rows: DataFrame, facts: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Join more one-row-per-customer facts onto lines that carry ``_part`` (inner join).
 
-    Rows that came out of an earlier salted join are still partitioned by (customer_id, salt), so
-    this second join shuffles only the small fact side.
+    ``facts.n_lines`` must count the same lines as when the key was made, so a customer is hot or
+    ordinary in both joins. The lines are already partitioned by the key, so only the facts move.
     """
-    return salted_rows.join(salt_facts(per_customer, hot), ["customer_id", _SALT], "inner")
-
-
-SALT_COLUMN = _SALT
+    _check(rows_per_task)
+    keep = [c for c in facts.columns if c != "customer_id"]
+    hot, cold = _split_facts(facts, rows_per_task, keep)
+    hot = hot.drop(_SPLIT)
+    base = [c for c in keyed_rows.columns if c not in keep]
+    joined = keyed_rows.select(*base).join(F.broadcast(hot), "customer_id", "left").join(
+        cold.hint("shuffle_merge"), JOIN_KEY, "left"
+    )
+    out = joined.select(*base, *[F.coalesce(F.col("_h_" + c), F.col("_c_" + c)).alias(c) for c in keep])
+    return out.where(F.col("n_lines").isNotNull())

@@ -114,7 +114,7 @@ def test_score_bands(spark, gap, band):
 
 def test_day_load_and_fitness(spark):
     rows = [("1", p, "1", "0", "0", "0", "0", "0") for p in "abc"] + [("1", "d", "0", "1", "0", "0", "0", "0")]
-    assigned, _ = salted_assignment(el.eligibility(raw_frame(spark, rows)))
+    assigned = salted_assignment(el.eligibility(raw_frame(spark, rows)))
     load = {(r.day_id, r.load) for r in mt.day_load(assigned).collect()}
     assert load == {(1, 3), (2, 1)}
     assert mt.customer_fitness(mt.day_load(assigned)).collect()[0].fitness == 3
