@@ -53,19 +53,28 @@ def _split(rows_per_task: int) -> Column:
     return F.ceil(F.col("n_lines") / F.lit(rows_per_task)).cast("int")
 
 
+def _part(split: Column, spread: Column) -> Column:
+    """Join part: 0 for an ordinary customer (no split), 1 + spread for a hot one."""
+    return F.when(split.isNull(), F.lit(0)).otherwise(spread + 1).cast("int")
+
+
 def _line_part(rows: DataFrame) -> Column:
     content = [F.col(c) for c in ("product", *DAY_COLUMNS) if c in rows.columns]
     spread = F.pmod(F.xxhash64(*content, F.spark_partition_id()), F.col(_SPLIT))
-    return F.when(F.col(_SPLIT).isNull(), F.lit(0)).otherwise(spread + 1).cast("int")
+    return _part(F.col(_SPLIT), spread)
 
 
 def _split_facts(facts: DataFrame, rows_per_task: int, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(hot facts by customer_id with _n_split, cold facts by composite key), both prefixed."""
+    """(hot facts by customer_id with _n_split, ordinary facts by (customer_id, _part))."""
+    split = F.when(_is_hot(rows_per_task), _split(rows_per_task))
     hot = facts.where(_is_hot(rows_per_task)).select(
-        "customer_id", _split(rows_per_task).alias(_SPLIT), *[F.col(c).alias("_h_" + c) for c in keep]
+        "customer_id", split.alias(_SPLIT), *[F.col(c).alias("_h_" + c) for c in keep]
     )
+    # The part is computed from the data rather than written as the literal 0: Spark would
+    # propagate a literal into the join condition and shuffle on customer_id alone, which would
+    # put every line of a hot customer back into one task.
     cold = facts.where(~_is_hot(rows_per_task)).select(
-        "customer_id", F.lit(0).alias(KEY), *[F.col(c).alias("_c_" + c) for c in keep]
+        "customer_id", _part(split, F.lit(0)).alias(KEY), *[F.col(c).alias("_c_" + c) for c in keep]
     )
     return hot, cold
 
