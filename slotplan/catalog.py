@@ -193,19 +193,24 @@ def fitness_by_offer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cmp.fitness_by_offer_count(offers, sc.fitness_of(e), opt.optimal_fitness(e))
 
 
+def _days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The schedule's rows without fitness, for reports that only use days."""
+    return sc.schedule_days(_elig(spark, tables_dir))
+
+
 def weekday_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers and customer visits per weekday."""
-    return mt.weekday_workload(offer_schedule(spark, tables_dir))
+    return mt.weekday_workload(_days(spark, tables_dir))
 
 
 def approx_weekday_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate customer visits per weekday."""
-    return mt.approx_weekday_visits(offer_schedule(spark, tables_dir))
+    return mt.approx_weekday_visits(_days(spark, tables_dir))
 
 
 def product_day_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers and customers per product and weekday."""
-    return mt.product_day_mix(offer_schedule(spark, tables_dir))
+    return mt.product_day_mix(_days(spark, tables_dir))
 
 
 def top_fitness_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,13 +220,14 @@ def top_fitness_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per customer with each weekday's products."""
-    return _weekly_calendar(offer_schedule(spark, tables_dir))
+    # Fitness is the largest day count, computed in the calendar's own aggregation.
+    return _weekly_calendar(_days(spark, tables_dir))
 
 
 def schedule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule violations of the built schedule."""
     e = _elig(spark, tables_dir)
-    return _schedule_violations(e, sc.build_schedule(e))
+    return _schedule_violations(e, sc.schedule_days(e))
 
 
 def method_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +282,7 @@ def customer_fitness_comparison(spark: SparkSession, tables_dir: str) -> DataFra
 
 def plan_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer products whose days differ between the schedule and the existing plan."""
-    return cmp.plan_diff(offer_schedule(spark, tables_dir), _plan(spark, tables_dir))
+    return cmp.plan_diff(_days(spark, tables_dir), _plan(spark, tables_dir))
 
 
 # --- change feed --------------------------------------------------------------------------------

@@ -56,6 +56,18 @@ def fitness_of(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
     return customer_fitness(day_load(salted_assignment(elig, method, **options)))
 
 
+def schedule_days(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
+    """CustomerId, product, day (name): the schedule without its fitness column.
+
+    Reports that only count or list days need no fitness join-back, so they start here and save
+    the load aggregation and the second join.
+    """
+    assigned = salted_assignment(elig, method, **options)
+    return assigned.select(
+        F.col("customer_id").alias("CustomerId"), "product", day_name(F.col("day_id")).alias("day")
+    )
+
+
 def build_schedule(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
     """The schedule: CustomerId, product, day (name), fitness, one row per eligible row."""
     rows_per_task = options.get("rows_per_task", DEFAULT_ROWS_PER_TASK)
