@@ -8,9 +8,9 @@ nothing:
 * ``run_eligibility_stream`` applies each micro-batch to the bucketed eligibility store
   (``plans.jobs.apply_to_store``): a change older than the pair's remembered change is ignored,
   so late arrivals never overwrite newer changes and redeliveries have no further effect.
-* ``run_schedule_stream`` does the same and then rewrites the schedule buckets of every customer
-  the micro-batch mentions. Rescheduling a customer whose rows did not change rewrites the same
-  rows, so a replay after a stop between the two writes still repairs the schedule.
+* ``run_schedule_stream`` plans the same store update, rewrites the schedule buckets of the
+  customers whose rows changed, and only then commits the store. A replay after a stop before the
+  commit redoes both steps; after it, finds nothing left to do.
 * ``run_hourly_counts`` keeps exact per-hour change counts: duplicates are dropped by change_id in
   the query's state and the hourly counts are re-emitted in complete mode, each micro-batch
   replacing the stored result. No watermark is set because late changes must still count; the
@@ -27,8 +27,11 @@ from slotplan.operators.eligibility import eligibility
 from slotplan.plans.jobs import (
     DEFAULT_BUCKETS,
     apply_to_store,
+    commit_store,
     exists,
     init_store,
+    live_rows,
+    plan_store_update,
     read_raw,
     read_schedule,
     read_store,
@@ -108,9 +111,11 @@ def run_schedule_stream(
         write_table(sched.withColumn(BUCKET, customer_bucket(F.col("CustomerId"), n_buckets)), schedule, [BUCKET])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        mentioned = batch.select("customer_id").distinct().checkpoint()
-        apply_to_store(spark, store, batch, n_buckets)
-        reschedule(spark, read_store(spark, store), schedule, mentioned, n_buckets)
+        # Reschedule from the planned state, then commit it: a replayed micro-batch either finds
+        # the old store and redoes both steps, or the new store and nothing left to do.
+        new_state, changed = plan_store_update(spark, store, batch, n_buckets)
+        reschedule(spark, live_rows(new_state), schedule, changed, n_buckets)
+        commit_store(new_state, store)
 
     _run(updates_stream(spark, source_dir, file_glob, max_files), checkpoint, handle)
     return schedule
