@@ -95,7 +95,7 @@ def uniform_day(elig: DataFrame, seed: int = DEFAULT_RANDOM_SEED) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB). ``eligibility`` is the typed eligibility relation and ``supply`` the
+# DuckDB statements. ``eligibility`` is the typed eligibility relation and ``supply`` the
 # per-customer day supply. Large products use HUGEINT so every comparison is exact.
 
 _DRAW_SQL = "('0x' || substr(md5(concat_ws('|', {seed}, customer_id::VARCHAR, product)), 1, 13))::BIGINT"

@@ -46,7 +46,7 @@ def weekly_calendar(schedule: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): calendar of a relation ``sched(CustomerId, product, day, fitness)``.
+# DuckDB statements: calendar of a relation ``sched(CustomerId, product, day, fitness)``.
 WEEKLY_CALENDAR_SQL = (
     "SELECT CustomerId, "
     + ", ".join(

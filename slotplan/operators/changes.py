@@ -150,7 +150,7 @@ def out_of_order_updates(updates: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``offer_day_updates`` and the typed ``eligibility`` relation.
+# DuckDB statements over ``offer_day_updates`` and the typed ``eligibility`` relation.
 
 LATEST_CHANGE_SQL = """
 SELECT change_id, customer_id, product, op, monday, tuesday, wednesday, thursday, friday, saturday,

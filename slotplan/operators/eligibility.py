@@ -194,7 +194,7 @@ def pick_path_counts(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw table ``offer_days``, used by the tests as an independent
+# DuckDB statements over the raw table ``offer_days``, used by the tests as an independent
 # statement of what each operator returns.
 
 _FLAG_SQL = "CASE WHEN regexp_full_match(trim({c}), '[+]?0*1') THEN 1 ELSE 0 END"

@@ -59,7 +59,7 @@ def incumbent_calendar(plan: DataFrame) -> DataFrame:
     return weekly_calendar(clean_plan(plan))
 
 
-# Reference SQL (DuckDB) over ``incumbent_plan``.
+# DuckDB statements over ``incumbent_plan``.
 _RECOGNIZED_SQL = (
     "CASE lower(trim(day)) "
     + " ".join(f"WHEN '{d.lower()}' THEN '{d}'" for d in DAY_NAMES)

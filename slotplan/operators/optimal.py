@@ -198,7 +198,7 @@ def optimal_schedule(elig: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the typed ``eligibility`` relation.
+# DuckDB statements over the typed ``eligibility`` relation.
 
 OPTIMAL_FITNESS_SQL = """
 WITH types AS (

@@ -167,7 +167,7 @@ def roulette_pick(n: Column) -> Column:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB). ``eligibility`` is the typed eligibility relation.
+# DuckDB statements. ``eligibility`` is the typed eligibility relation.
 
 SUPPLY_SQL = """
 SELECT customer_id,

@@ -54,7 +54,7 @@ def schedule_violations(elig: DataFrame, schedule: DataFrame) -> DataFrame:
     return plan_violations(elig, plan)
 
 
-# Reference SQL (DuckDB): violations of ``plan(customer_id, product, day_id)`` against
+# DuckDB statements: violations of ``plan(customer_id, product, day_id)`` against
 # ``eligibility``.
 PLAN_VIOLATIONS_SQL = """
 WITH e AS (

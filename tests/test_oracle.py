@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from slotplan import catalog, reference_sql
+from slotplan import catalog, duckdb_sql
 from tests.oracle import assert_same, duck
 
 # Queries whose result is exactly stated by a DuckDB statement of the same name in upper case.
@@ -46,10 +46,10 @@ def odd_duck(odd_dir):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_reference_sql(spark, sf_small, small_duck, name):
-    assert_same(getattr(catalog, name)(spark, sf_small), small_duck, getattr(reference_sql, name.upper()))
+def test_matches_duckdb_sql(spark, sf_small, small_duck, name):
+    assert_same(getattr(catalog, name)(spark, sf_small), small_duck, getattr(duckdb_sql, name.upper()))
 
 
 @pytest.mark.parametrize("name", DIRTY)
-def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, odd_duck, name):
-    assert_same(getattr(catalog, name)(spark, odd_dir), odd_duck, getattr(reference_sql, name.upper()))
+def test_matches_duckdb_sql_on_dirty_tables(spark, odd_dir, odd_duck, name):
+    assert_same(getattr(catalog, name)(spark, odd_dir), odd_duck, getattr(duckdb_sql, name.upper()))
