@@ -8,7 +8,7 @@ have no statement here.
 
 from __future__ import annotations
 
-from slotplan.functions.days import DAY_NAMES
+from slotplan.functions.days import DAY_COLUMNS, DAY_NAMES
 from slotplan.operators.assign import assign_days_sql, random_day_sql, roulette_day_sql, uniform_day_sql
 from slotplan.operators.calendar import WEEKLY_CALENDAR_SQL
 from slotplan.operators.changes import (
@@ -56,6 +56,27 @@ FROM assigned a JOIN fit f USING (customer_id)
 """
 
 
+def schedule_over(eligibility_sql: str) -> str:
+    """The default schedule over any statement of typed eligibility (flags other than 1 read as 0)."""
+    flags = ", ".join(f"CASE WHEN {c} = 1 THEN 1 ELSE 0 END AS {c}" for c in DAY_COLUMNS)
+    return f"""
+WITH typed AS (SELECT customer_id, product, {flags} FROM ({eligibility_sql}) x),
+eligibility AS (SELECT * FROM typed WHERE customer_id IS NOT NULL AND product IS NOT NULL
+                AND monday + tuesday + wednesday + thursday + friday + saturday > 0),
+supply AS ({SUPPLY_SQL}), {_fitness_cte(assign_days_sql())}
+SELECT a.customer_id AS CustomerId, a.product, {_NAMES}[a.day_id] AS day, f.fitness
+FROM assigned a JOIN fit f USING (customer_id)
+"""
+
+
+def score_over(schedule_sql: str) -> str:
+    """Overall performance of a schedule statement."""
+    return (
+        "SELECT avg(fitness)::DOUBLE AS overall_performance "
+        f"FROM (SELECT DISTINCT CustomerId, fitness FROM ({schedule_sql}) s) d"
+    )
+
+
 def _with_schedule(body: str, extra_ctes: str = "") -> str:
     """``body`` over a CTE ``sched`` holding the default schedule (plus ``extra_ctes``)."""
     extra = f", {extra_ctes}" if extra_ctes else ""
