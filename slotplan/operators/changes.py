@@ -11,8 +11,9 @@ pair by (changed_at, change_id) decides its state, whatever the arrival order:
 
 Pairs the feed never mentions keep their rows, repeats included. Picking the last change is a
 ``max`` over a (changed_at, change_id, ...) struct: a partially aggregated group-by, so
-redeliveries and heavily changed pairs collapse map-side. Applying changes is one anti-join on the
-pair plus a union, so re-applying the same feed gives the same table.
+redeliveries and heavily changed pairs collapse map-side. Applying changes joins each row to its
+pair's change flag (a balanced join, see ``plans.skew``) and unions the surviving rows with the
+upserts, so re-applying the same feed gives the same table.
 """
 
 from __future__ import annotations
@@ -56,20 +57,39 @@ def _upsert_rows(last: DataFrame) -> DataFrame:
     return rows.where(flag_sum() > 0)
 
 
-def apply_changes(elig: DataFrame, last: DataFrame) -> DataFrame:
+def _rows_by_change(elig: DataFrame, last: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Eligibility rows with a ``_changed`` flag: does the feed have a change for their pair?
+
+    The pair's row count and change flag come from one per-pair table, joined back with the
+    balanced join of ``plans.skew`` so that a pair with very many identical lines is spread
+    over several tasks rather than sent to one.
+    """
+    from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, attach_per_customer, customer_line_counts
+
+    changed = last.select(*PAIR, F.lit(True).alias("_changed"))
+    facts = customer_line_counts(elig, PAIR).join(changed, PAIR, "left")
+    joined = attach_per_customer(elig, facts, rows_per_task or DEFAULT_ROWS_PER_TASK, keys=PAIR)
+    return joined.select(
+        *ELIGIBILITY_COLUMNS, F.coalesce(F.col("_changed"), F.lit(False)).alias("_changed")
+    )
+
+
+def apply_changes(elig: DataFrame, last: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Eligibility with every changed pair replaced by its last change."""
-    kept = elig.join(last.select(*PAIR), PAIR, "left_anti")
+    kept = _rows_by_change(elig, last, rows_per_task).where(~F.col("_changed")).drop("_changed")
     return kept.select(*ELIGIBILITY_COLUMNS).unionByName(_upsert_rows(last))
 
 
-def merge_eligibility(elig: DataFrame, updates: DataFrame, as_of=None) -> DataFrame:
+def merge_eligibility(
+    elig: DataFrame, updates: DataFrame, as_of=None, rows_per_task: int | None = None
+) -> DataFrame:
     """Eligibility brought up to date by the feed (optionally only changes up to ``as_of``)."""
-    return apply_changes(elig, latest_changes(updates, as_of))
+    return apply_changes(elig, latest_changes(updates, as_of), rows_per_task)
 
 
 def _before_after(elig: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of changed pairs before (from eligibility) and after (from the last changes)."""
-    before = elig.join(last.select(*PAIR), PAIR, "left_semi")
+    before = _rows_by_change(elig, last).where(F.col("_changed")).drop("_changed")
     return before, _upsert_rows(last)
 
 

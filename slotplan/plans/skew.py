@@ -31,13 +31,12 @@ from slotplan.functions.days import DAY_COLUMNS
 # Lines one task should take for a single customer before that customer is split.
 DEFAULT_ROWS_PER_TASK = 1_000_000
 KEY = "_part"
-JOIN_KEY = ["customer_id", KEY]
 _SPLIT = "_n_split"
 
 
-def customer_line_counts(rows: DataFrame) -> DataFrame:
-    """Per customer, the number of lines (a partially aggregated count)."""
-    return rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_lines"))
+def customer_line_counts(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per key (default: customer), the number of lines (a partially aggregated count)."""
+    return rows.groupBy(*(keys or ["customer_id"])).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def _check(rows_per_task: int) -> None:
@@ -64,17 +63,19 @@ def _line_part(rows: DataFrame) -> Column:
     return _part(F.col(_SPLIT), spread)
 
 
-def _split_facts(facts: DataFrame, rows_per_task: int, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(hot facts by customer_id with _n_split, ordinary facts by (customer_id, _part))."""
+def _split_facts(
+    facts: DataFrame, rows_per_task: int, keep: list[str], keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """(hot facts by key with _n_split, ordinary facts by key and _part), fact columns prefixed."""
     split = F.when(_is_hot(rows_per_task), _split(rows_per_task))
     hot = facts.where(_is_hot(rows_per_task)).select(
-        "customer_id", split.alias(_SPLIT), *[F.col(c).alias("_h_" + c) for c in keep]
+        *keys, split.alias(_SPLIT), *[F.col(c).alias("_h_" + c) for c in keep]
     )
     # The part is computed from the data rather than written as the literal 0: Spark would
-    # propagate a literal into the join condition and shuffle on customer_id alone, which would
-    # put every line of a hot customer back into one task.
+    # propagate a literal into the join condition and shuffle on the key alone, which would
+    # put every line of a hot key back into one task.
     cold = facts.where(~_is_hot(rows_per_task)).select(
-        "customer_id", _part(split, F.lit(0)).alias(KEY), *[F.col(c).alias("_c_" + c) for c in keep]
+        *keys, _part(split, F.lit(0)).alias(KEY), *[F.col(c).alias("_c_" + c) for c in keep]
     )
     return hot, cold
 
@@ -84,20 +85,24 @@ def attach_per_customer(
     facts: DataFrame,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     how: str = "inner",
+    keys: list[str] | None = None,
 ) -> DataFrame:
-    """Join one-row-per-customer ``facts`` (with ``n_lines``) onto lines; adds ``_part``.
+    """Join one-row-per-key ``facts`` (with ``n_lines``) onto lines; adds ``_part``.
 
-    ``how`` is ``inner`` (lines without facts are dropped) or ``left`` (they keep NULL facts).
+    ``keys`` defaults to the customer id; (customer_id, product) balances joins on customer
+    products, where a group of identical copies may be the large one. ``how`` is ``inner``
+    (lines without facts are dropped) or ``left`` (they keep NULL facts).
     """
     _check(rows_per_task)
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    keep = [c for c in facts.columns if c != "customer_id"]
-    hot, cold = _split_facts(facts, rows_per_task, keep)
-    keyed = rows.join(F.broadcast(hot), "customer_id", "left").withColumn(KEY, _line_part(rows))
-    # The shuffled side has one row per ordinary customer: it grows with the customer count and
-    # has no size bound that would make broadcasting it safe, so it is joined by sort-merge.
-    joined = keyed.join(cold.hint("shuffle_merge"), JOIN_KEY, "left")
+    keys = keys or ["customer_id"]
+    keep = [c for c in facts.columns if c not in keys]
+    hot, cold = _split_facts(facts, rows_per_task, keep, keys)
+    keyed = rows.join(F.broadcast(hot), keys, "left").withColumn(KEY, _line_part(rows))
+    # The shuffled side has one row per ordinary key: it grows with the data and has no size
+    # bound that would make broadcasting it safe, so it is joined by sort-merge.
+    joined = keyed.join(cold.hint("shuffle_merge"), [*keys, KEY], "left")
     out = joined.select(
         *rows.columns, KEY, *[F.coalesce(F.col("_h_" + c), F.col("_c_" + c)).alias(c) for c in keep]
     )
@@ -111,12 +116,13 @@ def attach_more(keyed_rows: DataFrame, facts: DataFrame, rows_per_task: int = DE
     ordinary in both joins. The lines are already partitioned by the key, so only the facts move.
     """
     _check(rows_per_task)
-    keep = [c for c in facts.columns if c != "customer_id"]
-    hot, cold = _split_facts(facts, rows_per_task, keep)
+    keys = ["customer_id"]
+    keep = [c for c in facts.columns if c not in keys]
+    hot, cold = _split_facts(facts, rows_per_task, keep, keys)
     hot = hot.drop(_SPLIT)
     base = [c for c in keyed_rows.columns if c not in keep]
-    joined = keyed_rows.select(*base).join(F.broadcast(hot), "customer_id", "left").join(
-        cold.hint("shuffle_merge"), JOIN_KEY, "left"
+    joined = keyed_rows.select(*base).join(F.broadcast(hot), keys, "left").join(
+        cold.hint("shuffle_merge"), [*keys, KEY], "left"
     )
     out = joined.select(*base, *[F.coalesce(F.col("_h_" + c), F.col("_c_" + c)).alias(c) for c in keep])
     return out.where(F.col("n_lines").isNotNull())

@@ -58,3 +58,29 @@ def test_split_results_equal_unsplit(spark, sf_small):
     assert Counter(cmp.fitness_by_run(elig, runs, rows_per_task=50).collect()) == Counter(
         cmp.fitness_by_run(elig, runs).collect()
     )
+
+
+def test_large_group_of_copies_is_spread_and_merged_alike(spark):
+    from datetime import datetime
+
+    from slotplan.operators import changes as ch
+    from slotplan.plans.skew import customer_line_counts
+    from tests.conftest import raw_frame
+
+    # Made-up lines: one customer product repeated 400 times, read from four partitions.
+    copies = [("7", "A", "1", "0", "1", "0", "0", "0")] * 400
+    others = [("7", f"p{i}", "0", "1", "0", "0", "0", "1") for i in range(30)]
+    raw = raw_frame(spark, copies + others).repartition(4)
+    elig = el.eligibility(raw)
+    keys = ["customer_id", "product"]
+    joined = attach_per_customer(elig, customer_line_counts(elig, keys), rows_per_task=50, keys=keys)
+    assert joined.where(F.col("product") == "A").select("_part").distinct().count() > 1
+    change = [(1, 7, "p3", "delete", None, None, None, None, None, None, datetime(2026, 11, 3), datetime(2026, 11, 3))]
+    updates = spark.createDataFrame(
+        change,
+        "change_id bigint, customer_id bigint, product string, op string, monday int, tuesday int, "
+        "wednesday int, thursday int, friday int, saturday int, changed_at timestamp, received_at timestamp",
+    )
+    split = Counter(ch.merge_eligibility(elig, updates, rows_per_task=50).collect())
+    plain = Counter(ch.merge_eligibility(elig, updates).collect())
+    assert split == plain and sum(split.values()) == 429
