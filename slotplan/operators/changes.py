@@ -60,18 +60,13 @@ def _upsert_rows(last: DataFrame) -> DataFrame:
 def _rows_by_change(elig: DataFrame, last: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Eligibility rows with a ``_changed`` flag: does the feed have a change for their pair?
 
-    The pair's row count and change flag come from one per-pair table, joined back with the
-    balanced join of ``plans.skew`` so that a pair with very many identical lines is spread
+    A balanced join (``plans.skew.mark_rows``): a pair with very many identical lines is spread
     over several tasks rather than sent to one.
     """
-    from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, attach_per_customer, customer_line_counts
+    from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, mark_rows
 
-    changed = last.select(*PAIR, F.lit(True).alias("_changed"))
-    facts = customer_line_counts(elig, PAIR).join(changed, PAIR, "left")
-    joined = attach_per_customer(elig, facts, rows_per_task or DEFAULT_ROWS_PER_TASK, keys=PAIR)
-    return joined.select(
-        *ELIGIBILITY_COLUMNS, F.coalesce(F.col("_changed"), F.lit(False)).alias("_changed")
-    )
+    marked = mark_rows(elig, last, PAIR, rows_per_task or DEFAULT_ROWS_PER_TASK)
+    return marked.select(*ELIGIBILITY_COLUMNS, F.col("_marked").alias("_changed"))
 
 
 def apply_changes(elig: DataFrame, last: DataFrame, rows_per_task: int | None = None) -> DataFrame:

@@ -115,11 +115,13 @@ def quality_summary(raw: DataFrame) -> DataFrame:
         .count()
         .agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("repeated_pair"))
     )
-    # Three one-row aggregates side by side; a one-row cross product is exactly one row.
-    wide = line_counts.crossJoin(repeated_lines).crossJoin(repeated_pairs)
-    measures = ["lines", "kept", *REASONS, "odd_flag_text", "repeated_line", "repeated_pair"]
-    stack = ", ".join(f"'{m}', cast(`{m}` as bigint)" for m in measures)
-    return wide.selectExpr(f"stack({len(measures)}, {stack}) as (measure, rows)")
+    # Each one-row aggregate is unpivoted to (measure, rows) and the three are stacked.
+    parts = []
+    for table in (line_counts, repeated_lines, repeated_pairs):
+        names = table.columns
+        stack = ", ".join(f"'{m}', cast(`{m}` as bigint)" for m in names)
+        parts.append(table.selectExpr(f"stack({len(names)}, {stack}) as (measure, rows)"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def duplicate_offers(elig: DataFrame) -> DataFrame:

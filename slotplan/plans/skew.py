@@ -126,3 +126,17 @@ def attach_more(keyed_rows: DataFrame, facts: DataFrame, rows_per_task: int = DE
     )
     out = joined.select(*base, *[F.coalesce(F.col("_h_" + c), F.col("_c_" + c)).alias(c) for c in keep])
     return out.where(F.col("n_lines").isNotNull())
+
+
+def mark_rows(
+    rows: DataFrame, marked: DataFrame, keys: list[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK
+) -> DataFrame:
+    """Rows plus ``_marked``: whether their key occurs in ``marked`` (a balanced semi/anti join).
+
+    Filtering on ``_marked`` gives a semi join, on its negation an anti join; either way a key
+    with very many rows is spread over several tasks instead of one.
+    """
+    flags = marked.select(*keys).distinct().withColumn("_hit", F.lit(True))
+    facts = customer_line_counts(rows, keys).join(flags, keys, "left")
+    joined = attach_per_customer(rows, facts, rows_per_task, keys=keys)
+    return joined.select(*rows.columns, F.coalesce(F.col("_hit"), F.lit(False)).alias("_marked"))
