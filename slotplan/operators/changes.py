@@ -148,19 +148,27 @@ def out_of_order_updates(updates: DataFrame) -> DataFrame:
     """Changes that arrived after a newer change (by changed_at, change_id) of the same pair.
 
     A change c qualifies when its received_at is later than the earliest arrival among the
-    pair's newer changes: a running minimum over the pair's changes, newest first.
+    pair's newer changes. Changes are grouped by the hour of changed_at: every change of a later
+    hour is newer, so the earliest arrival of later hours comes from a small per-(pair, hour)
+    table, and only changes within the same hour need a running minimum. A pair that changes all
+    the time is thus split by hour instead of being sorted in one task.
     """
-    changes = distinct_changes(updates)
-    newer_first = (
-        Window.partitionBy(*PAIR)
+    changes = distinct_changes(updates).withColumn("_hour", F.date_trunc("hour", "changed_at"))
+    per_hour = changes.groupBy(*PAIR, "_hour").agg(F.min("received_at").alias("_first"))
+    later_hours = Window.partitionBy(*PAIR).orderBy(F.col("_hour").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    after_hour = per_hour.select(*PAIR, "_hour", F.min("_first").over(later_hours).alias("_after_hour"))
+    newer_in_hour = (
+        Window.partitionBy(*PAIR, "_hour")
         .orderBy(F.col("changed_at").desc(), F.col("change_id").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    earliest_newer = F.min("received_at").over(newer_first)
-    return (
-        changes.withColumn("_earliest_newer", earliest_newer)
-        .where(F.col("received_at") > F.col("_earliest_newer"))
-        .select("change_id", "customer_id", "product", "changed_at", "received_at")
+    ranked = changes.withColumn("_after_in_hour", F.min("received_at").over(newer_in_hour))
+    joined = ranked.join(after_hour, [*PAIR, "_hour"])
+    earliest_newer = F.least(F.col("_after_in_hour"), F.col("_after_hour"))
+    return joined.where(F.col("received_at") > earliest_newer).select(
+        "change_id", "customer_id", "product", "changed_at", "received_at"
     )
 
 
