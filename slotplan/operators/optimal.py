@@ -17,9 +17,11 @@ buckets first, so no task has to rank a very large customer's lines alone.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -118,18 +120,23 @@ def _solve_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     carry = None
 
     def solve(frame: pd.DataFrame) -> pd.DataFrame:
+        custs = frame["customer_id"].tolist()
+        masks = frame["mask"].astype(int).tolist()
+        counts = frame["n"].astype(int).tolist()
+        caps = frame["f"].astype(int).tolist()
         out = []
-        for cust, g in frame.groupby("customer_id", sort=False):
-            masks = g["mask"].astype(int).tolist()
-            counts = g["n"].astype(int).tolist()
-            cap = int(g["f"].iloc[0])
-            alloc = allocate(masks, counts, cap)
-            for mask, row in zip(masks, alloc):
+        start = 0
+        for i in range(1, len(custs) + 1):
+            if i < len(custs) and custs[i] == custs[start]:
+                continue
+            alloc = allocate(masks[start:i], counts[start:i], caps[start])
+            for mask, row in zip(masks[start:i], alloc):
                 ends, acc = [], 0
                 for v in row:
                     acc += v
                     ends.append(acc)
-                out.append([cust, mask, *ends])
+                out.append([custs[start], mask, *ends])
+            start = i
         return pd.DataFrame(out, columns=["customer_id", "mask", *END_COLUMNS])
 
     for batch in batches:
@@ -147,6 +154,9 @@ def _solve_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def allocations(types: DataFrame, fitness: DataFrame) -> DataFrame:
     """Per (customer, mask): end1..end6, the cumulative rows given to Monday..Saturday."""
+    # Ship the solver's code with the task instead of by module name, so Python workers need no
+    # installed copy of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     staged = (
         types.join(fitness.select("customer_id", F.col("optimal_fitness").alias("f")), "customer_id")
         .repartition("customer_id")
