@@ -130,7 +130,7 @@ def assign_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assigned rows per customer and day."""
-    return mt.day_load(sc.salted_assignment(_elig(spark, tables_dir)))
+    return mt.day_load(sc.assigned_lines(_elig(spark, tables_dir)))
 
 
 def customer_fitness(spark: SparkSession, tables_dir: str) -> DataFrame:

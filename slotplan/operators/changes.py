@@ -18,7 +18,7 @@ upserts, so re-applying the same feed gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -122,7 +122,8 @@ def changed_customers(elig: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _mask_days(mask) -> "F.Column":
+def _mask_days(mask: Column) -> Column:
+    """Ascending day numbers 1..6 whose bit is set in a 6-bit mask."""
     return F.filter(F.sequence(F.lit(1), F.lit(6)), lambda d: F.call_function("shiftright", mask, d - 1).bitwiseAND(1) == 1)
 
 

@@ -8,7 +8,7 @@ shuffle as a few partial rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -132,7 +132,7 @@ def approx_fitness_percentiles(
     )
 
 
-def band(gap_col):
+def band(gap_col: Column) -> Column:
     """Grade band of a score gap (candidate minus incumbent)."""
     expr = F.when(gap_col <= 0, F.lit(100))
     for bound, value in SCORE_BANDS:

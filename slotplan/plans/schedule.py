@@ -10,7 +10,8 @@ Plan shape for the default rule:
 5. Fitness joins back on the same balanced key; the lines are still partitioned by it, so only
    the one-row-per-customer fitness side moves.
 
-Nothing is collected or cached, and each result is independent of partitioning and line order.
+Nothing is collected or cached; ``build_schedule`` checkpoints the assigned lines once (see there).
+Each result is independent of partitioning and line order.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from slotplan.functions.days import day_name
 from slotplan.operators.assign import DEFAULT_RANDOM_SEED, DEFAULT_ROULETTE_SEED, pick, with_draws
 from slotplan.operators.metrics import customer_fitness, day_load
 from slotplan.operators.profile import roulette_profile, supply
+from slotplan.sources.sinks import shared_dir
 from slotplan.plans.skew import (
     DEFAULT_ROWS_PER_TASK,
     KEY,
@@ -31,7 +33,7 @@ from slotplan.plans.skew import (
 )
 
 
-def salted_assignment(
+def assigned_lines(
     elig: DataFrame,
     method: str = "assign",
     random_seed: int = DEFAULT_RANDOM_SEED,
@@ -48,12 +50,12 @@ def salted_assignment(
 
 def assign_days(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
     """One day id per eligible row: customer_id, product, day_id."""
-    return salted_assignment(elig, method, **options).drop(KEY)
+    return assigned_lines(elig, method, **options).drop(KEY)
 
 
 def fitness_of(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
     """Per-customer fitness of a pick method, without materialising the schedule rows."""
-    return customer_fitness(day_load(salted_assignment(elig, method, **options)))
+    return customer_fitness(day_load(assigned_lines(elig, method, **options)))
 
 
 def schedule_days(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
@@ -62,7 +64,7 @@ def schedule_days(elig: DataFrame, method: str = "assign", **options) -> DataFra
     Reports that only count or list days need no fitness join-back, so they start here and save
     the load aggregation and the second join.
     """
-    assigned = salted_assignment(elig, method, **options)
+    assigned = assigned_lines(elig, method, **options)
     return assigned.select(
         F.col("customer_id").alias("CustomerId"), "product", day_name(F.col("day_id")).alias("day")
     )
@@ -71,7 +73,12 @@ def schedule_days(elig: DataFrame, method: str = "assign", **options) -> DataFra
 def build_schedule(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
     """The schedule: CustomerId, product, day (name), fitness, one row per eligible row."""
     rows_per_task = options.get("rows_per_task", DEFAULT_ROWS_PER_TASK)
-    assigned = salted_assignment(elig, method, **options)
+    # The assigned lines feed two branches (loads, then the join-back). Their join key mixes in
+    # the partition index, which Spark treats as nondeterministic and therefore never reuses
+    # across branches; a reliable checkpoint in the shared folder computes them once, keeps
+    # their partitioning for the join-back and cuts the lineage a lost executor would replay.
+    shared_dir(elig.sparkSession)
+    assigned = assigned_lines(elig, method, **options).checkpoint()
     fitness = day_load(assigned).groupBy("customer_id").agg(
         F.max("load").cast("int").alias("fitness"), F.sum("load").alias("n_lines")
     )

@@ -10,7 +10,7 @@ from slotplan.operators import metrics as mt
 from slotplan.operators import profile as pf
 from slotplan.operators.calendar import weekly_calendar
 from slotplan.operators.violations import schedule_violations
-from slotplan.plans.schedule import build_schedule, salted_assignment
+from slotplan.plans.schedule import build_schedule, assigned_lines
 from tests.conftest import raw_frame
 
 
@@ -114,7 +114,7 @@ def test_score_bands(spark, gap, band):
 
 def test_day_load_and_fitness(spark):
     rows = [("1", p, "1", "0", "0", "0", "0", "0") for p in "abc"] + [("1", "d", "0", "1", "0", "0", "0", "0")]
-    assigned = salted_assignment(el.eligibility(raw_frame(spark, rows)))
+    assigned = assigned_lines(el.eligibility(raw_frame(spark, rows)))
     load = {(r.day_id, r.load) for r in mt.day_load(assigned).collect()}
     assert load == {(1, 3), (2, 1)}
     assert mt.customer_fitness(mt.day_load(assigned)).collect()[0].fitness == 3
