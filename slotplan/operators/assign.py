@@ -31,28 +31,41 @@ RANDOM_UNITS = "_n_random"
 ROULETTE_UNITS = "_n_roulette"
 
 
+def _on_wheel() -> Column:
+    """True for rows the roulette places: valid on all of their customer's m > 1 open days."""
+    return (flag_sum() == F.col("m")) & (F.col("m") > 1)
+
+
 def with_draws(rows: DataFrame, method: str, random_seed, roulette_seed) -> DataFrame:
     """Rows plus the integer draws a pick method needs, as columns of their own.
 
     A pick refers to its draw several times; a separate projection makes Spark compute each MD5
-    once per row instead of once per reference.
+    once per row instead of once per reference. Each draw is computed only for the rows whose
+    rule uses it: a row with one valid day needs no draw, and only roulette rows need the
+    roulette draw.
     """
-    draws = [draw_units(random_seed, F.col("customer_id"), F.col("product")).alias(RANDOM_UNITS)]
+    needs_random = flag_sum() > 1
+    if method == "assign":
+        needs_random = needs_random & ~_on_wheel()
+    draws = [F.when(needs_random, draw_units(random_seed, F.col("customer_id"), F.col("product"))).alias(RANDOM_UNITS)]
     if method == "assign":
-        draws.append(draw_units(roulette_seed, F.col("customer_id"), F.col("product")).alias(ROULETTE_UNITS))
+        wheel = draw_units(roulette_seed, F.col("customer_id"), F.col("product"))
+        draws.append(F.when(_on_wheel(), wheel).alias(ROULETTE_UNITS))
     return rows.select("*", *draws)
 
 
 def random_pick(seed: int | Column = DEFAULT_RANDOM_SEED, units: Column | None = None) -> Column:
     """End-weighted random day id of a typed eligibility row."""
     n = units if units is not None else draw_units(seed, F.col("customer_id"), F.col("product"))
-    return nth_valid_day(end_weighted_index(n, flag_sum()))
+    k = flag_sum()
+    return nth_valid_day(F.when(k == 1, F.lit(1)).otherwise(end_weighted_index(n, k)))
 
 
 def uniform_pick(seed: int | Column = DEFAULT_RANDOM_SEED, units: Column | None = None) -> Column:
     """Equal-chance day id of a typed eligibility row."""
     n = units if units is not None else draw_units(seed, F.col("customer_id"), F.col("product"))
-    return nth_valid_day(uniform_index(n, flag_sum()))
+    k = flag_sum()
+    return nth_valid_day(F.when(k == 1, F.lit(1)).otherwise(uniform_index(n, k)))
 
 
 def assign_pick(
@@ -62,10 +75,9 @@ def assign_pick(
     roulette_units: Column | None = None,
 ) -> Column:
     """Default rule for a row joined to its customer's roulette profile (m, cut1..cut5)."""
-    k = flag_sum()
     n = roulette_units if roulette_units is not None else draw_units(roulette_seed, F.col("customer_id"), F.col("product"))
     wheel = roulette_pick(n)
-    return F.when((k == F.col("m")) & (F.col("m") > 1), wheel).otherwise(random_pick(random_seed, random_units))
+    return F.when(_on_wheel(), wheel).otherwise(random_pick(random_seed, random_units))
 
 
 def pick(method: str, random_seed: int | Column, roulette_seed: int | Column, drawn: bool = False) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotplan.functions.days import DAY_NAMES, day_id_of_name, recognized_day
+from slotplan.functions.days import flag_sum
 from slotplan.functions.draws import draw_units
 from slotplan.operators.assign import (
     DEFAULT_RANDOM_SEED,
@@ -34,12 +35,16 @@ def fitness_by_run(
     ``runs`` holds (label, method, random_seed, roulette_seed). Output: run, customer_id, fitness.
     """
     joined = attach_per_customer(elig, roulette_profile(supply(elig)), rows_per_task)
-    # Each run's draws get columns of their own, so every MD5 is computed once per line.
+    # Each run's draws get columns of their own, so every MD5 is computed once per line, and
+    # only for the lines whose rule uses it.
+    k = flag_sum()
+    on_wheel = (k == F.col("m")) & (F.col("m") > 1)
     draws = []
     for i, (_, method, rs, ws) in enumerate(runs):
-        draws.append(draw_units(rs, F.col("customer_id"), F.col("product")).alias(f"_r{i}"))
+        needs_random = (k > 1) & ~on_wheel if method == "assign" else k > 1
+        draws.append(F.when(needs_random, draw_units(rs, F.col("customer_id"), F.col("product"))).alias(f"_r{i}"))
         if method == "assign":
-            draws.append(draw_units(ws, F.col("customer_id"), F.col("product")).alias(f"_w{i}"))
+            draws.append(F.when(on_wheel, draw_units(ws, F.col("customer_id"), F.col("product"))).alias(f"_w{i}"))
     drawn = joined.select("*", *draws)
 
     def run_pick(i: int, method: str):
