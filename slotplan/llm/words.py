@@ -45,8 +45,11 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(31))
 
 
-def text_slices(column: pa.Array) -> Iterator[Texts]:
-    """The texts of an Arrow string column in slices of bounded size; null counts as empty."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
+    """The texts of an Arrow string column in slices of ``size`` bytes or less, or of one text.
+
+    A null counts as an empty text.
+    """
     if len(column) == 0:
         return
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -55,7 +58,7 @@ def text_slices(column: pa.Array) -> Iterator[Texts]:
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), len(column))
         yield Texts(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
