@@ -82,6 +82,21 @@ def _is_random(value: Column) -> Column:
     return F.when(value.rlike(pattern), _entropy(value, characters) >= limit).otherwise(_entropy(value, others) >= other_limit)
 
 
+def _scan(rows: DataFrame) -> DataFrame:
+    """Add the secrets of ``text`` to rows of (row, text)."""
+    text = F.col("text")
+    assigned = F.filter(_found(text, ASSIGN, 0, 1), lambda s: F.char_length(s["value"]) >= MIN_VALUE)
+    base = F.concat(assigned, _found(text, ACCESS, 1), _found(text, HEX, 2))
+    found = rows.select("row", "text", base.alias("base"), _found(text, CANDIDATE, 3).alias("candidates"))
+
+    def fresh(span: Column) -> Column:
+        overlap = F.exists("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
+        return ~span["value"].rlike(ALLOWED) & ~overlap
+
+    more = F.filter(F.filter("candidates", fresh), lambda s: _is_random(s["value"]))
+    return found.select("row", "text", F.array_sort(F.concat("base", more)).alias("secrets"))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Spans of secrets in every text.
 
@@ -89,20 +104,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     code points, ends are exclusive, and rank is the kind's place in KINDS. A null text counts as empty.
     Repeated rows are scanned one by one; other columns of ``docs`` are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    text = F.col("text")
-    assigned = F.filter(_found(text, ASSIGN, 0, 1), lambda s: F.char_length(s["value"]) >= MIN_VALUE)
-    base = F.concat(assigned, _found(text, ACCESS, 1), _found(text, HEX, 2))
-    found = texts.select("doc_id", "text", base.alias("base"), _found(text, CANDIDATE, 3).alias("candidates"))
+    texts = docs.select(F.col("doc_id").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    return _scan(texts).withColumnRenamed("row", "doc_id")
 
-    def fresh(span: Column) -> Column:
-        overlap = F.exists("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
-        return ~span["value"].rlike(ALLOWED) & ~overlap
 
-    # The cheap tests run first, on their own: few candidates are left to measure.
-    found = found.select("doc_id", "text", "base", F.filter("candidates", fresh).alias("candidates"))
-    more = F.filter("candidates", lambda s: _is_random(s["value"]))
-    return found.select("doc_id", "text", F.array_sort(F.concat("base", more)).alias("secrets"))
+def redact_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with the secrets in ``text`` replaced; all other columns stay as they are."""
+    found = _scan(docs.select(F.struct("*").alias("row"), "text"))
+    text = redact(F.col("text"), F.col("secrets")).alias("text")
+    return found.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def span_list(spans: Column) -> Column:

@@ -249,7 +249,7 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     coder = WordCoder()
-    names = ["doc_id", "n_words", "n_removed", "kept_text"]
+    names = ["row", "n_words", "n_removed", "kept_text"]
     for batch in batches:
         for texts in text_slices(batch["text"]):
             size = len(texts.offsets) - 1
@@ -272,7 +272,7 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 removed.append(n[i] - len(words))
                 kept.append(b" ".join(words))
             columns = [pa.array(n), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(texts.first, size), *columns], names)
+            yield pa.RecordBatch.from_arrays([batch["row"].slice(texts.first, size), *columns], names)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -283,9 +283,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeat of each other; rows without a doc_id are kept whole and take part in no comparison.
     Other columns of ``docs`` are ignored. Needs ``spark.checkpoint.dir``.
     """
+    return _without_repeats(docs.select("doc_id", "text", F.col("doc_id").alias("row"))).withColumnRenamed("row", "doc_id")
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns, its texts cut as ``remove_repeats`` does; texts without repeats stay as they are."""
+    found = _without_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row")["text"]).alias("text")
+    return found.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """(row, n_words, n_removed, kept_text) of rows of (doc_id, text, row)."""
     spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", "text")
-    named = docs.where("doc_id is not null")
+    named = docs.select("doc_id", "text").where("doc_id is not null")
     folder = fresh_dir(spark, "passages")
 
     # Whole copies lose every word; they need no search.
@@ -316,5 +327,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marks = hits.select("doc_id", "key", (F.col("start") + F.col("offset")).alias("start"))
     marks = marks.unionAll(copies.where("copy").select("doc_id", F.col("key_1").alias("key"), F.lit(WHOLE).cast("long").alias("start")))
     marks = marks.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start")).alias("marks"))
-    schema = f"doc_id {id_type}, n_words long, n_removed long, kept_text string"
+    row_type = docs.schema["row"].dataType.simpleString()
+    schema = f"row {row_type}, n_words long, n_removed long, kept_text string"
     return docs.join(marks, "doc_id", "left").mapInArrow(_remove, schema)

@@ -152,6 +152,22 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3_000) -> Gr
     return Grammar(stems, fit_weights(x, np.array(toxic, float)))
 
 
+def _scores(texts: pa.Array, matcher: Matcher, weights: np.ndarray) -> np.ndarray:
+    total = np.array([matcher.features(t.as_py() or "") @ weights for t in texts], float)
+    return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+
+
+def drop_toxic(docs: DataFrame, grammar: Grammar, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose toxicity score is below ``threshold``."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(grammar.stems)
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch["text"], matcher, grammar.weights) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_toxicity(docs: DataFrame, grammar: Grammar, threshold: float = 0.5) -> DataFrame:
     """Toxicity score of every document.
 
@@ -163,8 +179,7 @@ def score_toxicity(docs: DataFrame, grammar: Grammar, threshold: float = 0.5) ->
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(grammar.stems)
         for batch in batches:
-            total = np.array([matcher.features(t.as_py() or "") @ grammar.weights for t in batch["text"]], float)
-            value = pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500))))
+            value = pa.array(_scores(batch["text"], matcher, grammar.weights))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], value], ["doc_id", "score"])
 
     ids = docs.schema["doc_id"].dataType.simpleString()
