@@ -2,8 +2,8 @@
 
 Two sets can only reach the similarity if they share one of their first tokens under *every* total
 order of all tokens (prefix filtering). Candidates come from an order that puts rare shingles
-first; a candidate must then share prefix tokens under further, independent orders before its sets
-are compared in full. Rarity is read from a count sketch of fixed size over all documents: any
+first; a candidate must then share prefix tokens under two further, independent orders before its texts
+are fetched and compared in full. Rarity is read from a count sketch of fixed size over all documents: any
 order gives whole results, a good one few candidates.
 
 The join looks for connected groups, not for all pairs. Copies are folded first. Every shingle
@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ SLICES, SLICE_SLOTS = 64, 4096
 SLOT_SHIFT = 64 - 18
 #: A shingle estimated to be in more documents than this is dealt out to several tasks.
 HOT_DOCUMENTS = 50_000
+#: Documents of a block and pairs of a task when candidates are compared.
+BLOCK_DOCUMENTS, TASK_PAIRS = 64, 2_000
+BITMAPS, BITMAP_BITS = 512, 32_768
 ORDER_SEEDS = (0x2545F4914F6CDD1D, 0xD6E8FEB86659FD93)
 
 
@@ -66,12 +70,22 @@ def set_keys(text: np.ndarray, codes: np.ndarray, size: int) -> tuple[np.ndarray
     return counts, *keys
 
 
+def first_tokens(text: np.ndarray, codes: np.ndarray, counts: np.ndarray, seed: int) -> pa.ListArray:
+    """16-bit marks of the first tokens of every text under the order that ``seed`` gives."""
+    ranked = mix(codes ^ np.uint64(seed))
+    order = np.lexsort((ranked, text))
+    place = np.arange(len(text)) - np.concatenate([[0], np.cumsum(counts)])[text]
+    marks = ranked[order][place <= counts[text] * (100 - MIN_PERCENT) // 100]
+    sizes = np.where(counts > 0, counts * (100 - MIN_PERCENT) // 100 + 1, 0)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(marks.astype(np.uint16).view(np.int16)))
+
+
 def _profiles(docs: DataFrame, id_type: str) -> DataFrame:
-    """Set size and fingerprint of every document, and slices of shingle counts of every task."""
+    """Set size, fingerprint and first tokens of every document, and slices of shingle counts of every task."""
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, sketch = WordCoder(lower=True), np.zeros(SLICES * SLICE_SLOTS, np.int32)
-        names = ["doc_id", "n_shingles", "key_1", "key_2", "slice", "counts"]
+        names = ["doc_id", "n_shingles", "key_1", "key_2", "first_1", "first_2", "slice", "counts"]
         ids = None
         for batch in batches:
             ids = batch["doc_id"]
@@ -80,14 +94,17 @@ def _profiles(docs: DataFrame, id_type: str) -> DataFrame:
                 text, codes = shingle_sets(texts, coder)
                 np.add.at(sketch, (codes >> np.uint64(SLOT_SHIFT)).astype(np.int64), 1)
                 none = [pa.nulls(size, pa.int32()), pa.nulls(size, pa.binary())]
-                columns = [pa.array(c) for c in set_keys(text, codes, size)]
+                sizes, *keys = set_keys(text, codes, size)
+                columns = [pa.array(sizes), *map(pa.array, keys)]
+                columns += [first_tokens(text, codes, sizes, seed) for seed in ORDER_SEEDS]
                 yield pa.RecordBatch.from_arrays([ids.slice(texts.first, size), *columns, *none], names)
         if ids is not None:
-            none = [pa.nulls(SLICES, ids.type), *[pa.nulls(SLICES, pa.int64())] * 3]
+            none = [pa.nulls(SLICES, ids.type), *[pa.nulls(SLICES, pa.int64())] * 3, *[pa.nulls(SLICES, pa.list_(pa.int16()))] * 2]
             counts = pa.array([part.tobytes() for part in sketch.reshape(SLICES, -1)], pa.binary())
             yield pa.RecordBatch.from_arrays([*none, pa.array(range(SLICES), pa.int32()), counts], names)
 
-    schema = f"doc_id {id_type}, n_shingles long, key_1 long, key_2 long, slice int, counts binary"
+    schema = f"doc_id {id_type}, n_shingles long, key_1 long, key_2 long, "
+    schema += "first_1 array<smallint>, first_2 array<smallint>, slice int, counts binary"
     return docs.mapInArrow(profile, schema)
 
 
@@ -144,39 +161,64 @@ def _prefix_tokens(docs: DataFrame, id_type: str, counts: np.ndarray) -> DataFra
     return docs.mapInArrow(tokens, f"token long, part int, hot boolean, doc_id {id_type}")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, id_type: str) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the similarity."""
+def _compatible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (home, a, b) whose sets are of similar size and share first tokens under every order."""
+    side = lambda name: sets.select(F.col("node").alias(name), F.struct("n_shingles", "first_1", "first_2").alias(f"set_{name}"))
+    x, y = F.col("set_a"), F.col("set_b")
+    sizes = 100 * F.least(x["n_shingles"], y["n_shingles"]) >= MIN_PERCENT * F.greatest(x["n_shingles"], y["n_shingles"])
+    orders = F.arrays_overlap(x["first_1"], y["first_1"]) & F.arrays_overlap(x["first_2"], y["first_2"])
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(sizes & orders).select("home", "a", "b").distinct()
 
-    def first_tokens(codes: np.ndarray, seed: int) -> np.ndarray:
-        ranked = mix(codes ^ np.uint64(seed))
-        size = len(codes) * (100 - MIN_PERCENT) // 100
-        return np.partition(ranked, size)[: size + 1]
 
-    def linked(left: np.ndarray, right: np.ndarray) -> bool:
-        small, large = sorted((len(left), len(right)))
-        if 100 * small < MIN_PERCENT * large:
-            return False
-        for seed in ORDER_SEEDS:
-            if not np.isin(first_tokens(left, seed), first_tokens(right, seed)).any():
-                return False
-        common = len(np.intersect1d(left, right, assume_unique=True))
-        return 100 * common >= MIN_PERCENT * (small + large - common)
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose doc_id may be in ``ids``: all that are, and few others.
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordCoder(lower=True)
+    A bitmap of hashed ids, 2 MB whatever their number, keeps most other texts out of the shuffle.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAPS * BITMAP_BITS))
+    place, bit = F.floor(slot / BITMAP_BITS), F.pmod(slot, F.lit(BITMAP_BITS))
+    marks = ids.groupBy(place.alias("place")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.expr("substring(bits, int(bit div 8) + 1, 1)")), 16, 10).cast("int")
+    known = docs.withColumns({"place": place, "bit": bit}).join(F.broadcast(marks), "place")
+    return known.where(F.call_function("getbit", byte, F.expr("int(bit % 8)")) == 1).select("doc_id", "text")
 
-        def sets(column: pa.Array) -> Iterator[np.ndarray]:
-            for texts in text_slices(column):
-                text, codes = shingle_sets(texts, coder)
-                yield from np.split(codes, np.searchsorted(text, np.arange(1, len(texts.offsets) - 1)))
 
-        for batch in batches:
-            found = [linked(x, y) for x, y in zip(sets(batch["text_a"]), sets(batch["text_b"]), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+def _similar(pairs: DataFrame, docs: DataFrame, id_type: str) -> DataFrame:
+    """The pairs (a, b) of a written table (home, a, b) whose shingle sets reach the similarity.
+
+    Pairs with a common home have documents in common. They are compared in blocks, so that a text is
+    sent once for each block and not for each pair.
+    """
+    side = lambda name: F.ceil(F.approx_count_distinct(name) / BLOCK_DOCUMENTS).alias(f"blocks_{name}")
+    blocks = pairs.groupBy("home").agg(side("a"), side("b"))
+    part = lambda name: F.pmod(F.xxhash64(name), F.col(f"blocks_{name}"))
+    task = F.pmod(F.xxhash64("home", part("a"), part("b")), F.lit(1 + pairs.count() // TASK_PAIRS)).alias("task")
+    dealt = pairs.join(blocks, "home").select(task, "a", "b").distinct()
+    wanted = dealt.select("task", F.col("a").alias("doc_id")).unionAll(dealt.select("task", "b")).distinct()
+    texts = wanted.join(_texts_of(docs, wanted), "doc_id").select("task", F.col("doc_id").alias("a"), F.lit(None).cast(id_type).alias("b"), "text")
+    rows = texts.unionAll(dealt.select("task", "a", "b", F.lit(None).cast("string")))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        coder, sets = WordCoder(lower=True), {}
+        asked = pc.is_valid(rows["b"])
+        texts, pairs = rows.filter(pc.invert(asked)).combine_chunks(), rows.filter(asked).select(["a", "b"])
+        ids = texts["a"].to_pylist()
+        for chunk in texts["text"].chunks:
+            for part in text_slices(chunk):
+                text, codes = shingle_sets(part, coder)
+                for i, codes in enumerate(np.split(codes, np.searchsorted(text, np.arange(1, len(part.offsets) - 1)))):
+                    sets.setdefault(ids[part.first + i], []).append(codes)
+        found = [
+            any(linked(x, y) for x in sets.get(a, []) for y in sets.get(b, []))
+            for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True)
+        ]
+        return pairs.filter(pa.array(found, pa.bool_()))
+
+    def linked(left: np.ndarray, right: np.ndarray) -> bool:
+        common = len(np.intersect1d(left, right, assume_unique=True))
+        return 100 * common >= MIN_PERCENT * (len(left) + len(right) - common)
 
-    text_a = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    text_b = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(text_a, "a").join(text_b, "b").mapInArrow(compare, f"a {id_type}, b {id_type}")
+    return rows.groupBy("task").applyInArrow(compare, f"a {id_type}, b {id_type}")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -197,11 +239,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Copies: the smallest document of each set stands for all of them.
     known = profiles.where("n_shingles > 0 and doc_id is not null")
     firsts = known.groupBy("key_1", "key_2").agg(F.min("doc_id").alias("first"))
-    member = known.join(firsts, ["key_1", "key_2"]).select("doc_id", "first", "n_shingles").distinct()
+    copies = known.join(firsts, ["key_1", "key_2"])
+    member = copies.select("doc_id", "first").distinct()
+    sets = copies.where("doc_id = first").select(F.col("first").alias("node"), "n_shingles", "first_1", "first_2")
     member.write.parquet(f"{folder}/members")
-    member = spark.read.parquet(f"{folder}/members")
+    sets.write.parquet(f"{folder}/sets")
+    member, sets = spark.read.parquet(f"{folder}/members"), spark.read.parquet(f"{folder}/sets")
     first_of = member.groupBy("doc_id").agg(F.min("first").alias("first"))
-    same_id = member.select("doc_id", F.col("first").alias("a")).join(first_of, "doc_id").select("a", F.col("first").alias("b"))
+    same_id = member.select("doc_id", F.col("first").alias("a")).join(first_of, "doc_id")
+    same_id = same_id.where("a != first").select("a", F.col("first").alias("b"))
 
     # Documents that share a prefix token, each beside the smallest of them.
     group = Window.partitionBy("token", "part").orderBy("doc_id")
@@ -217,27 +263,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     x_first = first_of.select(F.col("doc_id").alias("x"), F.col("first").alias("a"))
     y_first = first_of.select(F.col("doc_id").alias("y"), F.col("first").alias("b"))
     pairs = pairs.join(x_first, "x").join(y_first, "y").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = _similar(pairs.distinct(), docs, id_type).unionAll(same_id)
+    pairs = pairs.distinct().withColumn("home", F.xxhash64("a"))
+    _compatible(pairs, sets).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    links = _similar(pairs, docs, id_type).unionAll(same_id)
     links.write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     groups = components(links)
 
     # Pairs with a common token that are still in different groups are compared one by one.
-    sizes = member.groupBy(F.col("first").alias("node")).agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     placed = shared.select("token", "doc_id").join(first_of, "doc_id").select("token", F.col("first").alias("node")).distinct()
     placed = placed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_tokens = placed.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c != d")
-    placed = placed.join(open_tokens.select("token"), "token", "left_semi").join(sizes, "node")
-    placed.write.parquet(f"{folder}/open")
+    placed.join(open_tokens.select("token"), "token", "left_semi").write.parquet(f"{folder}/open")
     placed = spark.read.parquet(f"{folder}/open")
-    others = placed.groupBy("token", F.col("component").alias("other")).agg(F.min("low").alias("low_b"), F.max("high").alias("high_b"))
-    fits = f"100 * high >= {MIN_PERCENT} * low_b and 100 * high_b >= {MIN_PERCENT} * low"
-    across = placed.join(others, "token").where(f"other > component and {fits}")
-    across = across.select("token", F.col("node").alias("a"), "low", "high", F.col("other").alias("component"))
-    right = placed.select("token", "component", F.col("node").alias("b"), F.col("low").alias("low_b"), F.col("high").alias("high_b"))
-    rest = across.join(right, ["token", "component"]).where(fits)
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = rest.join(pairs, ["a", "b"], "left_anti")
+    others = placed.select("token", F.col("component").alias("other")).distinct()
+    across = placed.join(others, "token").where("other > component")
+    across = across.select("token", F.col("node").alias("a"), F.col("other").alias("component"))
+    rest = across.join(placed.withColumnRenamed("node", "b"), ["token", "component"])
+    rest = rest.select("token", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = rest.groupBy("a", "b").agg(F.min("token").alias("home")).join(pairs, ["a", "b"], "left_anti")
+    _compatible(rest, sets).write.parquet(f"{folder}/rest")
+    rest = spark.read.parquet(f"{folder}/rest")
     groups = components(links.unionAll(_similar(rest, docs, id_type)))
 
     rows = profiles.where("slice is null").select("doc_id", "n_shingles").join(first_of, "doc_id", "left")
