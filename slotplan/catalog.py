@@ -19,6 +19,7 @@ from slotplan.operators import optimal as opt
 from slotplan.operators import profile as pf
 from slotplan.operators.assign import random_day as _random_day
 from slotplan.operators.assign import uniform_day as _uniform_day
+from slotplan.operators.calendar import calendar_entries as _calendar_entries
 from slotplan.operators.calendar import weekly_calendar as _weekly_calendar
 from slotplan.operators.violations import schedule_violations as _schedule_violations
 from slotplan.plans import schedule as sc
@@ -224,6 +225,11 @@ def weekly_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _weekly_calendar(_days(spark, tables_dir))
 
 
+def calendar_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly calendar as one row per entry, for accounts of any size."""
+    return _calendar_entries(offer_schedule(spark, tables_dir))
+
+
 def schedule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule violations of the built schedule."""
     e = _elig(spark, tables_dir)
@@ -236,9 +242,9 @@ def method_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cmp.method_comparison(e, opt.optimal_fitness(e))
 
 
-def seed_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Overall score of the default assignment under ten seed pairs."""
-    return cmp.seed_sweep(_elig(spark, tables_dir))
+def seed_sweep(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Overall score of the default assignment under ``n`` seed pairs."""
+    return cmp.seed_sweep(_elig(spark, tables_dir), n)
 
 
 # --- incumbent plan -----------------------------------------------------------------------------

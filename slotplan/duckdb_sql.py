@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from slotplan.functions.days import DAY_COLUMNS, DAY_NAMES
 from slotplan.operators.assign import assign_days_sql, random_day_sql, roulette_day_sql, uniform_day_sql
-from slotplan.operators.calendar import WEEKLY_CALENDAR_SQL
+from slotplan.operators.calendar import CALENDAR_ENTRIES_SQL, WEEKLY_CALENDAR_SQL
 from slotplan.operators.changes import (
     CHANGED_CUSTOMERS_SQL,
     ELIGIBILITY_DIFF_SQL,
@@ -129,6 +129,7 @@ FROM (SELECT CustomerId, max(fitness) AS fitness, count(*)::BIGINT AS products F
 ORDER BY fitness DESC, CustomerId LIMIT 100"""
 )
 WEEKLY_CALENDAR = _with_schedule(WEEKLY_CALENDAR_SQL)
+CALENDAR_ENTRIES = _with_schedule(CALENDAR_ENTRIES_SQL)
 SCHEDULE_VIOLATIONS = _with_schedule(
     f"SELECT * FROM ({PLAN_VIOLATIONS_SQL}) v",
     f"plan AS (SELECT CustomerId AS customer_id, product, list_position({_NAMES}, day) AS day_id FROM sched)",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # A customer id is an optional sign followed by ASCII digits (after trimming spaces).
 CUSTOMER_ID_PATTERN = r"^[+-]?[0-9]+$"
 # A valid-day flag is an optional plus sign and digits whose value is exactly 1.
-FLAG_ONE_PATTERN = r"^[+]?0*1$"
+FLAG_ONE_PATTERN = r"^[+]?0*1\z"
 
 
 def parse_customer_id(text: Column) -> Column:

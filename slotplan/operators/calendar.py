@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from slotplan.functions.days import DAY_NAMES
 
@@ -46,6 +47,22 @@ def weekly_calendar(schedule: DataFrame) -> DataFrame:
     )
 
 
+def calendar_entries(schedule: DataFrame) -> DataFrame:
+    """The calendar as one row per entry, numbered by product within the customer's day.
+
+    No row holds more than one product, so accounts of any size fit.
+    """
+    order = Window.partitionBy("CustomerId", "day").orderBy("product")
+    position = F.row_number().over(order).cast("bigint").alias("position")
+    return schedule.select("CustomerId", "day", position, "product", "fitness")
+
+
+# DuckDB statement: calendar entries of a relation ``sched(CustomerId, product, day, fitness)``.
+CALENDAR_ENTRIES_SQL = (
+    "SELECT CustomerId, day, row_number() OVER (PARTITION BY CustomerId, day ORDER BY product COLLATE \"binary\") "
+    "AS position, product, fitness FROM sched"
+)
+
 # DuckDB statements: calendar of a relation ``sched(CustomerId, product, day, fitness)``.
 WEEKLY_CALENDAR_SQL = (
     "SELECT CustomerId, "

@@ -18,6 +18,8 @@ upserts, so re-applying the same feed gives the same table.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,9 +41,12 @@ def distinct_changes(updates: DataFrame) -> DataFrame:
 def latest_changes(updates: DataFrame, as_of=None) -> DataFrame:
     """The last change of every pair by (changed_at, change_id), all feed columns unchanged.
 
-    ``as_of`` (a timestamp or Column) keeps only changes with changed_at <= as_of.
+    ``as_of`` (a timestamp, its text in UTC, or a Column) keeps only changes with changed_at <= as_of.
     """
-    feed = updates if as_of is None else updates.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp"))
+    if isinstance(as_of, str):  # the session's time zone must not shift the moment
+        moment = datetime.fromisoformat(as_of)
+        as_of = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    feed = updates if as_of is None else updates.where(F.col("changed_at") <= F.lit(as_of))
     rest = [c for c in UPDATE_COLUMNS if c not in ("changed_at", "change_id", "received_at", *PAIR)]
     last = feed.groupBy(*PAIR).agg(
         F.max(F.struct("changed_at", "change_id", *rest, "received_at")).alias("_last")

@@ -59,6 +59,6 @@ def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt == "parquet":
         write_table(df, path)
     elif fmt == "csv":
-        df.write.mode("overwrite").option("header", True).csv(path)
+        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     else:
         raise ValueError(f"unsupported export format {fmt!r}")

@@ -47,15 +47,19 @@ def read_offer_days(spark: SparkSession, path: str) -> DataFrame:
     return _as_text_columns(spark.read.parquet(path))
 
 
-def read_offer_days_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_offer_days_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Raw eligibility lines from a CSV export with a header, every column as text.
 
     No schema is given to the reader: an explicit CSV schema binds by position, and the column
-    order of an export is not guaranteed. Columns are matched by header name instead.
+    order of an export is not guaranteed. Columns are matched by header name instead. Quoted fields
+    may hold commas and doubled quotes; ``multi_line`` also allows line breaks in them, at the price
+    of reading each file in a single task.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -47,13 +47,14 @@ UPDATES_FILE_GLOB = "offer_day_updates*.parquet"
 def updates_stream(
     spark: SparkSession, source_dir: str, file_glob: str | None = UPDATES_FILE_GLOB, max_files: int | None = None
 ) -> DataFrame:
-    """The change feed files under ``source_dir`` as a stream (oldest file first)."""
+    """The change feed under ``source_dir`` as a stream (oldest file first).
+
+    A name that ``file_glob`` matches may be a single file or a folder of part files.
+    """
     reader = spark.readStream.schema(UPDATE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}" if file_glob else source_dir)
 
 
 def _run(stream: DataFrame, checkpoint: str, handle, output_mode: str = "append") -> None:
@@ -141,6 +142,8 @@ def run_hourly_counts(
     """Maintain the hourly change counts table; returns its path."""
     shared_dir(spark)
     out, checkpoint = f"{work_dir}/hourly_counts", f"{work_dir}/_checkpoints/hourly_counts"
+    if not exists(spark, out):  # an empty feed has no micro-batch that would write the table
+        write_table(spark.createDataFrame([], "window_start timestamp, op string, changes bigint"), out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, out)

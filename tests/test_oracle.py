@@ -15,7 +15,7 @@ EXACT = [
     "customer_fitness", "offer_schedule", "overall_performance", "uniform_schedule",
     "random_pick_schedule", "optimal_fitness", "fitness_gap", "fitness_distribution",
     "fitness_by_offer_count", "weekday_workload", "product_day_mix", "top_fitness_customers",
-    "weekly_calendar", "schedule_violations", "method_comparison", "seed_sweep",
+    "weekly_calendar", "calendar_entries", "schedule_violations", "method_comparison", "seed_sweep",
     "incumbent_plan_clean", "incumbent_fitness", "incumbent_score", "incumbent_violations",
     "incumbent_calendar", "score_band", "customer_fitness_comparison", "plan_diff",
     "latest_change_per_offer", "out_of_order_updates", "eligibility_merge", "eligibility_as_of",
