@@ -163,11 +163,14 @@ def _prefix_tokens(docs: DataFrame, id_type: str, counts: np.ndarray) -> DataFra
 
 def _compatible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (home, a, b) whose sets are of similar size and share first tokens under every order."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.struct("n_shingles", "first_1", "first_2").alias(f"set_{name}"))
+    size = lambda name: sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"))
+    marks = lambda name: sets.select(F.col("node").alias(name), F.struct("first_1", "first_2").alias(f"set_{name}"))
+    # Sizes go first: they are small and leave fewer pairs to carry tokens.
+    fits = 100 * F.least("size_a", "size_b") >= MIN_PERCENT * F.greatest("size_a", "size_b")
+    pairs = pairs.join(size("a"), "a").join(size("b"), "b").where(fits).select("home", "a", "b")
     x, y = F.col("set_a"), F.col("set_b")
-    sizes = 100 * F.least(x["n_shingles"], y["n_shingles"]) >= MIN_PERCENT * F.greatest(x["n_shingles"], y["n_shingles"])
     orders = F.arrays_overlap(x["first_1"], y["first_1"]) & F.arrays_overlap(x["first_2"], y["first_2"])
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(sizes & orders).select("home", "a", "b").distinct()
+    return pairs.join(marks("a"), "a").join(marks("b"), "b").where(orders).select("home", "a", "b").distinct()
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -239,12 +242,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Copies: the smallest document of each set stands for all of them.
     known = profiles.where("n_shingles > 0 and doc_id is not null")
     firsts = known.groupBy("key_1", "key_2").agg(F.min("doc_id").alias("first"))
-    copies = known.join(firsts, ["key_1", "key_2"])
-    member = copies.select("doc_id", "first").distinct()
-    sets = copies.where("doc_id = first").select(F.col("first").alias("node"), "n_shingles", "first_1", "first_2")
+    member = known.select("doc_id", "key_1", "key_2").join(firsts, ["key_1", "key_2"]).select("doc_id", "first").distinct()
     member.write.parquet(f"{folder}/members")
-    sets.write.parquet(f"{folder}/sets")
-    member, sets = spark.read.parquet(f"{folder}/members"), spark.read.parquet(f"{folder}/sets")
+    member = spark.read.parquet(f"{folder}/members")
+    sets = known.select(F.col("doc_id").alias("node"), "n_shingles", "first_1", "first_2")
     first_of = member.groupBy("doc_id").agg(F.min("first").alias("first"))
     same_id = member.select("doc_id", F.col("first").alias("a")).join(first_of, "doc_id")
     same_id = same_id.where("a != first").select("a", F.col("first").alias("b"))
