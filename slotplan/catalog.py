@@ -1,8 +1,8 @@
 """Named queries over a folder of input tables.
 
 Each function takes a SparkSession and the folder holding ``offer_days.parquet``,
-``offer_day_updates.parquet`` and ``incumbent_plan.parquet`` and returns a lazy DataFrame. They are
-thin compositions of the operators; nothing runs until the caller acts on the result.
+``offer_day_updates.parquet`` and ``incumbent_plan.parquet`` and returns a DataFrame. They are
+thin compositions of the operators. Queries that build a schedule checkpoint its lines when called.
 """
 
 from __future__ import annotations

@@ -3,12 +3,11 @@
 Plan shape for the default rule:
 
 1. ``supply`` / ``roulette_profile``: one partially aggregated group-by per customer.
-2. Lines and profile meet in a join on a balanced key: the only shuffle of the lines. Hot
+2. Lines and profile meet in a join on a balanced key, which shuffles the lines. Hot
    customers' profiles are broadcast and their lines spread over several keys (``plans.skew``).
 3. Day picks are narrow column arithmetic on each joined line.
 4. Loads per (customer, day) and the max per customer are partial aggregations.
-5. Fitness joins back on the same balanced key; the lines are still partitioned by it, so only
-   the one-row-per-customer fitness side moves.
+5. Fitness joins back on the same balanced key, which shuffles the checkpointed lines again.
 
 Nothing is collected or cached; ``build_schedule`` checkpoints the assigned lines once (see there).
 Each result is independent of partitioning and line order.
