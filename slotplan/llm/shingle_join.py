@@ -2,10 +2,14 @@
 
 Two sets can only reach the similarity if they share one of their first tokens under *every* total
 order of all tokens (prefix filtering). Candidates come from an order that puts rare shingles
-first; a candidate must then share prefix tokens under two further, independent orders before its texts
-are fetched and compared in full. Rarity is read from a count sketch of fixed size over all documents: any
+first; a candidate must then share first tokens under two further, independent orders before the
+sets are compared in full. Rarity is read from a count sketch of fixed size over all documents: any
 order gives whole results, a good one few candidates.
 
+Every set also has a signature of 512 parity bits, one for each class of shingles. Sets that differ
+in d shingles have signatures that differ in at most d bits, so pairs are turned away inside the
+joins that would make them, before any text is fetched.
+
 The join looks for connected groups, not for all pairs. Copies are folded first. Every shingle
 then links its documents to the smallest of them, and only pairs that this leaves in different
 groups are compared one by one, so a group of near copies costs about one comparison a document.
@@ -18,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotplan.llm.components import components
@@ -35,9 +39,17 @@ HOT_DOCUMENTS = 50_000
 #: Documents of a block and pairs of a task when candidates are compared.
 BLOCK_DOCUMENTS, TASK_PAIRS = 64, 2_000
 BITMAPS, BITMAP_BITS = 512, 32_768
+#: Parity bits of a set, in columns of 64.
+SIGNATURE = [f"parity_{i}" for i in range(8)]
 ORDER_SEEDS = (0x2545F4914F6CDD1D, 0xD6E8FEB86659FD93)
 
 
+def within_texts(text: np.ndarray, ranks: np.ndarray, size: int) -> np.ndarray:
+    """Sort keys for tokens of ``size`` texts: by text, then by the leading bits of the rank."""
+    bits = np.uint64(max(size.bit_length(), 1))
+    return (text.astype(np.uint64) << (np.uint64(64) - bits)) | (ranks >> bits)
+
+
 def shingle_sets(texts: Texts, coder: WordCoder) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of every text as (text, code), in that order.
 
@@ -52,7 +64,7 @@ def shingle_sets(texts: Texts, coder: WordCoder) -> tuple[np.ndarray, np.ndarray
         only = n_words[words.text[start]] == length
         text = np.concatenate([text, words.text[start[only]]])
         codes = np.concatenate([codes, mix(short[only] + np.uint64(length))])
-    order = np.lexsort((codes, text))
+    order = np.argsort(within_texts(text, codes, len(texts.offsets) - 1))
     text, codes = text[order], codes[order]
     new = np.ones(len(codes), bool)
     new[1:] = (codes[1:] != codes[:-1]) | (text[1:] != text[:-1])
@@ -70,41 +82,52 @@ def set_keys(text: np.ndarray, codes: np.ndarray, size: int) -> tuple[np.ndarray
     return counts, *keys
 
 
-def first_tokens(text: np.ndarray, codes: np.ndarray, counts: np.ndarray, seed: int) -> pa.ListArray:
-    """16-bit marks of the first tokens of every text under the order that ``seed`` gives."""
+def signatures(text: np.ndarray, codes: np.ndarray, size: int) -> list[np.ndarray]:
+    """For every text and class of shingles, the parity of their number, 64 classes to a column."""
+    spread = mix(codes)
+    place, bit = spread >> np.uint64(61), np.uint64(1) << (spread & np.uint64(63))
+    starts = np.flatnonzero(np.diff(text, prepend=-1))
+    columns = []
+    for i in range(len(SIGNATURE)):
+        column = np.zeros(size, np.uint64)
+        if len(starts):
+            column[text[starts]] = np.bitwise_xor.reduceat(np.where(place == i, bit, np.uint64(0)), starts)
+        columns.append(column.view(np.int64))
+    return columns
+
+
+def first_tokens(codes: np.ndarray, seed: int) -> np.ndarray:
+    """The first tokens of one set under the order that ``seed`` gives."""
     ranked = mix(codes ^ np.uint64(seed))
-    order = np.lexsort((ranked, text))
-    place = np.arange(len(text)) - np.concatenate([[0], np.cumsum(counts)])[text]
-    marks = ranked[order][place <= counts[text] * (100 - MIN_PERCENT) // 100]
-    sizes = np.where(counts > 0, counts * (100 - MIN_PERCENT) // 100 + 1, 0)
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(marks.astype(np.uint16).view(np.int16)))
+    last = len(codes) * (100 - MIN_PERCENT) // 100
+    return np.partition(ranked, last)[: last + 1]
 
 
 def _profiles(docs: DataFrame, id_type: str) -> DataFrame:
-    """Set size, fingerprint and first tokens of every document, and slices of shingle counts of every task."""
+    """Set size, fingerprint and signature of every document, and slices of shingle counts of every task."""
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, sketch = WordCoder(lower=True), np.zeros(SLICES * SLICE_SLOTS, np.int32)
-        names = ["doc_id", "n_shingles", "key_1", "key_2", "first_1", "first_2", "slice", "counts"]
+        names = ["doc_id", "n_shingles", "key_1", "key_2", *SIGNATURE, "slice", "counts"]
         ids = None
         for batch in batches:
             ids = batch["doc_id"]
             for texts in text_slices(batch["text"]):
                 size = len(texts.offsets) - 1
                 text, codes = shingle_sets(texts, coder)
-                np.add.at(sketch, (codes >> np.uint64(SLOT_SHIFT)).astype(np.int64), 1)
+                sketch += np.bincount((codes >> np.uint64(SLOT_SHIFT)).astype(np.int64), minlength=len(sketch)).astype(np.int32)
                 none = [pa.nulls(size, pa.int32()), pa.nulls(size, pa.binary())]
                 sizes, *keys = set_keys(text, codes, size)
                 columns = [pa.array(sizes), *map(pa.array, keys)]
-                columns += [first_tokens(text, codes, sizes, seed) for seed in ORDER_SEEDS]
+                columns += map(pa.array, signatures(text, codes, size))
                 yield pa.RecordBatch.from_arrays([ids.slice(texts.first, size), *columns, *none], names)
         if ids is not None:
-            none = [pa.nulls(SLICES, ids.type), *[pa.nulls(SLICES, pa.int64())] * 3, *[pa.nulls(SLICES, pa.list_(pa.int16()))] * 2]
+            none = [pa.nulls(SLICES, ids.type), *[pa.nulls(SLICES, pa.int64())] * (3 + len(SIGNATURE))]
             counts = pa.array([part.tobytes() for part in sketch.reshape(SLICES, -1)], pa.binary())
             yield pa.RecordBatch.from_arrays([*none, pa.array(range(SLICES), pa.int32()), counts], names)
 
     schema = f"doc_id {id_type}, n_shingles long, key_1 long, key_2 long, "
-    schema += "first_1 array<smallint>, first_2 array<smallint>, slice int, counts binary"
+    schema += "".join(f"{name} long, " for name in SIGNATURE) + "slice int, counts binary"
     return docs.mapInArrow(profile, schema)
 
 
@@ -130,6 +153,7 @@ def _shingle_counts(profiles: DataFrame) -> np.ndarray:
 def _prefix_tokens(docs: DataFrame, id_type: str, counts: np.ndarray) -> DataFrame:
     """(token, part, hot, doc_id): the first tokens of every document, rare shingles first."""
     mean = counts.mean()
+    rank = np.minimum(counts, (1 << 24) - 1).astype(np.uint64)
     parts = 1 + np.maximum(counts - mean - 6 * np.sqrt(mean), 0).astype(np.int64) // HOT_DOCUMENTS
 
     def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,9 +169,12 @@ def _prefix_tokens(docs: DataFrame, id_type: str, counts: np.ndarray) -> DataFra
                         seen.add(key)
                         fresh[i] = True
                 slot = (codes >> np.uint64(SLOT_SHIFT)).astype(np.int64)
-                order = np.lexsort((codes, counts[slot], text))
-                place = np.arange(len(text)) - np.concatenate([[0], np.cumsum(n)])[text]
-                first = (place <= n[text] * (100 - MIN_PERCENT) // 100) & fresh[text]
+                # Tokens that tie with the last one needed are all kept, so ties need no order.
+                keys = within_texts(text, (rank[slot] << np.uint64(40)) | (codes >> np.uint64(24)), size)
+                order = np.argsort(keys)
+                last = (np.cumsum(n) - n + n * (100 - MIN_PERCENT) // 100)[text]
+                first = fresh[text]
+                first[first] = keys[order[first]] <= keys[order[last[first]]]
                 text, order = text[first], order[first]
                 part = parts[slot[order]]
                 columns = [
@@ -161,16 +188,47 @@ def _prefix_tokens(docs: DataFrame, id_type: str, counts: np.ndarray) -> DataFra
     return docs.mapInArrow(tokens, f"token long, part int, hot boolean, doc_id {id_type}")
 
 
+def _described(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the size and signature of the documents in column ``name``, as a struct."""
+    facts = sets.select(F.col("node").alias(name), F.struct("n_shingles", *SIGNATURE).alias(f"set_{name}"))
+    return rows.join(facts, name)
+
+
+def _may_link(x: Column, y: Column) -> Column:
+    """False where the sizes or signatures of two sets show that they can't reach the similarity."""
+    n, m = x["n_shingles"], y["n_shingles"]
+    differ = sum((F.bit_count(x[name].bitwiseXOR(y[name])) for name in SIGNATURE), F.lit(0))
+    return (100 * F.least(n, m) >= MIN_PERCENT * F.greatest(n, m)) & (
+        (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * (n + m)
+    )
+
+
 def _compatible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (home, a, b) whose sets are of similar size and share first tokens under every order."""
-    size = lambda name: sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"))
-    marks = lambda name: sets.select(F.col("node").alias(name), F.struct("first_1", "first_2").alias(f"set_{name}"))
-    # Sizes go first: they are small and leave fewer pairs to carry tokens.
-    fits = 100 * F.least("size_a", "size_b") >= MIN_PERCENT * F.greatest("size_a", "size_b")
-    pairs = pairs.join(size("a"), "a").join(size("b"), "b").where(fits).select("home", "a", "b")
-    x, y = F.col("set_a"), F.col("set_b")
-    orders = F.arrays_overlap(x["first_1"], y["first_1"]) & F.arrays_overlap(x["first_2"], y["first_2"])
-    return pairs.join(marks("a"), "a").join(marks("b"), "b").where(orders).select("home", "a", "b").distinct()
+    """The pairs (home, a, b) that sizes and signatures don't rule out."""
+    b = sets.select(F.col("node").alias("node_b"), F.struct("n_shingles", *SIGNATURE).alias("set_b"))
+    met = _described(pairs, sets, "a").join(b, (F.col("b") == F.col("node_b")) & _may_link(F.col("set_a"), F.col("set_b")))
+    return met.select("home", "a", "b").distinct()
+
+
+def _across_groups(placed: DataFrame) -> DataFrame:
+    """(home, a, b): pairs of different groups that share a token and may be similar.
+
+    ``placed`` has token, node, component and set_node. A document first meets each other group of its token
+    as a whole: by its range of sizes and, for a group of one, its signature.
+    """
+    sizes = F.col("set_node.n_shingles")
+    groups = placed.groupBy(F.col("token").alias("t"), F.col("component").alias("other")).agg(
+        F.min(sizes).alias("least"), F.max(sizes).alias("most"), F.count("*").alias("members"), F.min("set_node").alias("set_other")
+    )
+    size = F.col("set_node.n_shingles")
+    near = (100 * F.col("most") >= MIN_PERCENT * size) & (MIN_PERCENT * F.col("least") <= 100 * size)
+    near &= (F.col("members") > 1) | _may_link(F.col("set_node"), F.col("set_other"))
+    met = placed.join(groups, (F.col("token") == F.col("t")) & (F.col("other") > F.col("component")) & near)
+    met = met.select("t", "other", F.col("node").alias("x"), F.col("set_node").alias("set_x"))
+    same = (F.col("t") == F.col("token")) & (F.col("other") == F.col("component"))
+    pairs = met.join(placed, same & _may_link(F.col("set_x"), F.col("set_node")))
+    pairs = pairs.select("token", F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
+    return pairs.groupBy("a", "b").agg(F.min("token").alias("home"))
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -210,16 +268,22 @@ def _similar(pairs: DataFrame, docs: DataFrame, id_type: str) -> DataFrame:
             for part in text_slices(chunk):
                 text, codes = shingle_sets(part, coder)
                 for i, codes in enumerate(np.split(codes, np.searchsorted(text, np.arange(1, len(part.offsets) - 1)))):
-                    sets.setdefault(ids[part.first + i], []).append(codes)
+                    if len(codes):
+                        sets.setdefault(ids[part.first + i], []).append((codes, *(first_tokens(codes, seed) for seed in ORDER_SEEDS)))
         found = [
             any(linked(x, y) for x in sets.get(a, []) for y in sets.get(b, []))
             for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True)
         ]
         return pairs.filter(pa.array(found, pa.bool_()))
 
-    def linked(left: np.ndarray, right: np.ndarray) -> bool:
-        common = len(np.intersect1d(left, right, assume_unique=True))
-        return 100 * common >= MIN_PERCENT * (len(left) + len(right) - common)
+    def linked(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> bool:
+        (x, *x_first), (y, *y_first) = left, right
+        if 100 * min(len(x), len(y)) < MIN_PERCENT * max(len(x), len(y)):
+            return False
+        if not all(len(np.intersect1d(p, q, assume_unique=True)) for p, q in zip(x_first, y_first, strict=True)):
+            return False
+        common = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * common >= MIN_PERCENT * (len(x) + len(y) - common)
 
     return rows.groupBy("task").applyInArrow(compare, f"a {id_type}, b {id_type}")
 
@@ -245,7 +309,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     member = known.select("doc_id", "key_1", "key_2").join(firsts, ["key_1", "key_2"]).select("doc_id", "first").distinct()
     member.write.parquet(f"{folder}/members")
     member = spark.read.parquet(f"{folder}/members")
-    sets = known.select(F.col("doc_id").alias("node"), "n_shingles", "first_1", "first_2")
+    sets = known.select(F.col("doc_id").alias("node"), "n_shingles", *SIGNATURE)
     first_of = member.groupBy("doc_id").agg(F.min("first").alias("first"))
     same_id = member.select("doc_id", F.col("first").alias("a")).join(first_of, "doc_id")
     same_id = same_id.where("a != first").select("a", F.col("first").alias("b"))
@@ -276,15 +340,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = shared.select("token", "doc_id").join(first_of, "doc_id").select("token", F.col("first").alias("node")).distinct()
     placed = placed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_tokens = placed.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c != d")
-    placed.join(open_tokens.select("token"), "token", "left_semi").write.parquet(f"{folder}/open")
-    placed = spark.read.parquet(f"{folder}/open")
-    others = placed.select("token", F.col("component").alias("other")).distinct()
-    across = placed.join(others, "token").where("other > component")
-    across = across.select("token", F.col("node").alias("a"), F.col("other").alias("component"))
-    rest = across.join(placed.withColumnRenamed("node", "b"), ["token", "component"])
-    rest = rest.select("token", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = rest.groupBy("a", "b").agg(F.min("token").alias("home")).join(pairs, ["a", "b"], "left_anti")
-    _compatible(rest, sets).write.parquet(f"{folder}/rest")
+    placed = placed.join(open_tokens.select("token"), "token", "left_semi")
+    _described(placed, sets, "node").write.parquet(f"{folder}/open")
+    rest = _across_groups(spark.read.parquet(f"{folder}/open")).join(pairs, ["a", "b"], "left_anti")
+    rest.select("home", "a", "b").write.parquet(f"{folder}/rest")
     rest = spark.read.parquet(f"{folder}/rest")
     groups = components(links.unionAll(_similar(rest, docs, id_type)))
 
