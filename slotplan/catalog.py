@@ -216,7 +216,7 @@ def product_day_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_fitness_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred customers with the heaviest busiest day."""
-    return mt.top_fitness_customers(offer_schedule(spark, tables_dir))
+    return mt.top_fitness_customers(mt.assigned_fitness(sc.assigned_lines(_elig(spark, tables_dir))))
 
 
 def weekly_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:

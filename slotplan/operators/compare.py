@@ -1,9 +1,9 @@
 """Compare schedules: against the incumbent, against the optimum, across methods and seeds.
 
 Several assignments of the same lines differ only in the day column, so ``fitness_by_run`` joins
-the lines to their customer profile once and evaluates every run's pick on the joined line. The
-runs are then unrolled (one row per line and run) straight into partially aggregated loads, so
-the cost is one shuffle of the lines however many runs are compared.
+the lines to their customer profile once and evaluates every run's pick on the joined line. One
+group-by on the customer then counts the days of all runs, so the lines are shuffled once and
+never multiplied, however many runs are compared.
 """
 
 from __future__ import annotations
@@ -54,15 +54,14 @@ def fitness_by_run(
             return random_pick(units=F.col(f"_r{i}"))
         return uniform_pick(units=F.col(f"_r{i}"))
 
-    picks = F.array(
-        *[
-            F.struct(F.lit(label).alias("run"), run_pick(i, method).alias("day_id"))
-            for i, (label, method, _, _) in enumerate(runs)
-        ]
-    )
-    unrolled = drawn.select("customer_id", F.explode(picks).alias("p"))
-    load = unrolled.groupBy("p.run", "customer_id", "p.day_id").agg(F.count(F.lit(1)).alias("load"))
-    return load.groupBy("run", "customer_id").agg(F.max("load").cast("int").alias("fitness"))
+    picks = drawn.select("customer_id", *[run_pick(i, run[1]).alias(f"_d{i}") for i, run in enumerate(runs)])
+    busiest = [
+        F.greatest(*[F.count_if(F.col(f"_d{i}") == day) for day in range(1, 7)]).cast("int").alias(f"_f{i}")
+        for i in range(len(runs))
+    ]
+    by_run = F.array(*[F.struct(F.lit(run[0]).alias("run"), F.col(f"_f{i}").alias("fitness")) for i, run in enumerate(runs)])
+    per_customer = picks.groupBy("customer_id").agg(*busiest)
+    return per_customer.select("customer_id", F.explode(by_run).alias("r")).select("r.run", "customer_id", "r.fitness")
 
 
 def method_comparison(elig: DataFrame, optimal: DataFrame) -> DataFrame:

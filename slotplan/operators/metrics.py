@@ -35,6 +35,17 @@ def customer_fitness(load: DataFrame) -> DataFrame:
     return load.groupBy("customer_id").agg(F.max("load").cast("int").alias("fitness"))
 
 
+def assigned_fitness(assigned: DataFrame) -> DataFrame:
+    """Largest daily load and line count per customer of assigned lines: customer_id, fitness, n_lines.
+
+    Counts all six days in one group-by, so the lines' partial counts are shuffled once.
+    """
+    loads = [F.count_if(F.col("day_id") == i) for i in range(1, len(DAY_NAMES) + 1)]
+    return assigned.groupBy("customer_id").agg(
+        F.greatest(*loads).cast("int").alias("fitness"), F.count(F.lit(1)).alias("n_lines")
+    )
+
+
 def schedule_fitness(schedule: DataFrame) -> DataFrame:
     """One (customer_id, fitness) per customer of a schedule table."""
     return schedule.groupBy(F.col("CustomerId").alias("customer_id")).agg(
@@ -100,15 +111,15 @@ def product_day_mix(schedule: DataFrame) -> DataFrame:
     )
 
 
-def top_fitness_customers(schedule: DataFrame, n: int = 100) -> DataFrame:
+def top_fitness_customers(fitness: DataFrame, n: int = 100) -> DataFrame:
     """The n customers with the highest fitness (ties: smaller id first), ranked 1..n.
 
+    ``fitness`` has one row per customer, as ``assigned_fitness`` gives it.
+
     Spark plans the ordered limit as a per-partition top-n followed by one merge of at most
     n rows per partition, so nothing larger than n rows meets in one task.
     """
-    per_customer = schedule.groupBy("CustomerId").agg(
-        F.max("fitness").cast("int").alias("fitness"), F.count(F.lit(1)).alias("products")
-    )
+    per_customer = fitness.select(F.col("customer_id").alias("CustomerId"), "fitness", F.col("n_lines").alias("products"))
     top = per_customer.orderBy(F.col("fitness").desc(), F.col("CustomerId").asc()).limit(n)
     order = Window.orderBy(F.col("fitness").desc(), F.col("CustomerId").asc())
     return top.select(

@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from slotplan.functions.days import DAY_COLUMNS, day_mask, day_name
+from slotplan.functions.days import day_mask, day_name
 from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK
 
 ALL_DAYS_MASK = 63
+COPIES_AT_ONCE = 10_000
 END_COLUMNS = [f"end{i}" for i in range(1, 7)]
 
 
@@ -171,22 +172,21 @@ def optimal_schedule(elig: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
     fitness = optimal_fitness_from_types(types)
     alloc = allocations(types, fitness).join(fitness, "customer_id")
 
-    # Split (customer, mask) groups larger than one task over buckets; the table of such groups
-    # holds at most total_rows / rows_per_task entries, so it is broadcast.
+    # Copies of a line are counted first, so a group of them is one row until the end. Products are
+    # ranked by a hash, and types larger than one task are split into ranges of that hash, so
+    # splitting never changes a rank. At most total_rows / rows_per_task types are split: broadcast.
     big = types.where(F.col("n") > rows_per_task).select(
         "customer_id", "mask", F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int").alias("_nb")
     )
-    rows = elig.select("customer_id", "product", *DAY_COLUMNS, day_mask().alias("mask"))
-    rows = rows.join(F.broadcast(big), ["customer_id", "mask"], "left").withColumn(
-        "_bucket",
-        F.when(F.col("_nb").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64("product", F.spark_partition_id()), F.col("_nb")))
-        .cast("int"),
+    lines = elig.groupBy("customer_id", day_mask().alias("mask"), "product").agg(F.count(F.lit(1)).alias("_copies"))
+    lines = lines.withColumn("_hash", F.shiftrightunsigned(F.xxhash64("product"), 33))
+    lines = lines.join(F.broadcast(big), ["customer_id", "mask"], "left").withColumn(
+        "_bucket", F.shiftright(F.col("_hash") * F.coalesce(F.col("_nb"), F.lit(1)), 31)
     )
-    in_bucket = Window.partitionBy("customer_id", "mask", "_bucket").orderBy("product")
-    rows = rows.withColumn("_pos", F.row_number().over(in_bucket) - 1)
+    in_bucket = Window.partitionBy("customer_id", "mask", "_bucket").orderBy("_hash", "product")
+    lines = lines.withColumn("_to", F.sum("_copies").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
 
-    bucket_sizes = rows.groupBy("customer_id", "mask", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    bucket_sizes = lines.groupBy("customer_id", "mask", "_bucket").agg(F.sum("_copies").alias("_size"))
     before = Window.partitionBy("customer_id", "mask").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -194,15 +194,26 @@ def optimal_schedule(elig: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
         "customer_id", "mask", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
     facts = offsets.join(alloc, ["customer_id", "mask"])
-    placed = rows.join(facts, ["customer_id", "mask", "_bucket"])
-    rank = F.col("_offset") + F.col("_pos")
-    day = F.lit(None).cast("int")
-    for i in reversed(range(6)):
-        day = F.when(rank < F.col(END_COLUMNS[i]), F.lit(i + 1)).otherwise(day)
-    return placed.select(
+    placed = lines.join(facts, ["customer_id", "mask", "_bucket"])
+
+    # A product's copies take the ranks [first, last); each day takes the part that lies in its range.
+    last = F.col("_offset") + F.col("_to")
+    first = last - F.col("_copies")
+    starts = [F.lit(0), *map(F.col, END_COLUMNS[:-1])]
+    shares = F.array(
+        *[
+            F.struct(F.lit(i).alias("day_id"), (F.least(last, F.col(end)) - F.greatest(first, start)).alias("n"))
+            for i, (start, end) in enumerate(zip(starts, END_COLUMNS), start=1)
+        ]
+    )
+    shares = placed.select("customer_id", "product", "optimal_fitness", F.explode(shares).alias("s")).where("s.n > 0")
+    # Copies are written out in runs of bounded length, so no array grows with their number.
+    runs = shares.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col("s.n") - 1, F.lit(COPIES_AT_ONCE))))
+    run = F.least(F.col("s.n") - F.col("_done"), F.lit(COPIES_AT_ONCE)).cast("int")
+    return runs.select(
         F.col("customer_id").alias("CustomerId"),
         "product",
-        day_name(day).alias("day"),
+        F.explode(F.array_repeat(day_name(F.col("s.day_id")), run)).alias("day"),
         F.col("optimal_fitness").alias("fitness"),
     )
 

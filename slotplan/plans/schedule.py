@@ -6,7 +6,7 @@ Plan shape for the default rule:
 2. Lines and profile meet in a join on a balanced key, which shuffles the lines. Hot
    customers' profiles are broadcast and their lines spread over several keys (``plans.skew``).
 3. Day picks are narrow column arithmetic on each joined line.
-4. Loads per (customer, day) and the max per customer are partial aggregations.
+4. Loads of the six days and their maximum come from one partial aggregation per customer.
 5. Fitness joins back on the same balanced key, which shuffles the checkpointed lines again.
 
 Nothing is collected or cached; ``build_schedule`` checkpoints the assigned lines once (see there).
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from slotplan.functions.days import day_name
 from slotplan.operators.assign import DEFAULT_RANDOM_SEED, DEFAULT_ROULETTE_SEED, pick, with_draws
-from slotplan.operators.metrics import customer_fitness, day_load
+from slotplan.operators.metrics import assigned_fitness
 from slotplan.operators.profile import roulette_profile, supply
 from slotplan.sources.sinks import shared_dir
 from slotplan.plans.skew import (
@@ -54,7 +54,7 @@ def assign_days(elig: DataFrame, method: str = "assign", **options) -> DataFrame
 
 def fitness_of(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
     """Per-customer fitness of a pick method, without materialising the schedule rows."""
-    return customer_fitness(day_load(assigned_lines(elig, method, **options)))
+    return assigned_fitness(assigned_lines(elig, method, **options)).drop("n_lines")
 
 
 def schedule_days(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
@@ -78,10 +78,7 @@ def build_schedule(elig: DataFrame, method: str = "assign", **options) -> DataFr
     # their partitioning for the join-back and cuts the lineage a lost executor would replay.
     shared_dir(elig.sparkSession)
     assigned = assigned_lines(elig, method, **options).checkpoint()
-    fitness = day_load(assigned).groupBy("customer_id").agg(
-        F.max("load").cast("int").alias("fitness"), F.sum("load").alias("n_lines")
-    )
-    rows = attach_more(assigned, fitness, rows_per_task)
+    rows = attach_more(assigned, assigned_fitness(assigned), rows_per_task)
     return rows.select(
         F.col("customer_id").alias("CustomerId"),
         "product",

@@ -9,6 +9,7 @@ from slotplan.operators import eligibility as el
 from slotplan.operators import metrics as mt
 from slotplan.operators import profile as pf
 from slotplan.operators.calendar import weekly_calendar
+from slotplan.operators.optimal import optimal_schedule
 from slotplan.operators.violations import schedule_violations
 from slotplan.plans.schedule import build_schedule, assigned_lines
 from tests.conftest import raw_frame
@@ -118,3 +119,19 @@ def test_day_load_and_fitness(spark):
     load = {(r.day_id, r.load) for r in mt.day_load(assigned).collect()}
     assert load == {(1, 3), (2, 1)}
     assert mt.customer_fitness(mt.day_load(assigned)).collect()[0].fitness == 3
+
+
+def test_optimal_schedule_does_not_depend_on_splitting_or_partitions(spark):
+    lines = [("7", f"P{i % 40}", "1", "1", "0", "1", "0", str(i % 2)) for i in range(120)]
+    lines += [("7", "SAME", "1", "0", "1", "0", "0", "0")] * 50 + [("8", "A", "0", "0", "0", "0", "0", "1")]
+    elig = el.eligibility(raw_frame(spark, lines))
+    whole = Counter(optimal_schedule(elig.repartition(3)).collect())
+    assert sum(whole.values()) == 171
+    assert Counter(optimal_schedule(elig.repartition(5), rows_per_task=10).collect()) == whole
+
+
+def test_busiest_customers_by_hand(spark):
+    days = [("1", 1), ("1", 1), ("1", 2), ("2", 6), ("3", 3), ("3", 3), ("3", 3)]
+    assigned = spark.createDataFrame([(int(c), d) for c, d in days], "customer_id long, day_id int")
+    top = mt.top_fitness_customers(mt.assigned_fitness(assigned), 2).collect()
+    assert [tuple(r) for r in top] == [(1, 3, 3, 3), (2, 1, 2, 3)]
