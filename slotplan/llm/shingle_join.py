@@ -8,11 +8,14 @@ order gives whole results, a good one few candidates.
 
 Every set also has a signature of 512 parity bits, one for each class of shingles. Sets that differ
 in d shingles have signatures that differ in at most d bits, so pairs are turned away inside the
-joins that would make them, before any text is fetched.
+joins that would make them, before any text is fetched. That many bits say little about a large set,
+which therefore has a second signature of at least one bit a shingle.
 
 The join looks for connected groups, not for all pairs. Copies are folded first. Every shingle
 then links its documents to the smallest of them, and only pairs that this leaves in different
 groups are compared one by one, so a group of near copies costs about one comparison a document.
+A passage that documents share gives them many shingles in common; shingles with the same documents
+are folded into one.
 """
 
 from __future__ import annotations
@@ -96,6 +99,28 @@ def signatures(text: np.ndarray, codes: np.ndarray, size: int) -> list[np.ndarra
     return columns
 
 
+def wide_signature(codes: np.ndarray) -> bytes | None:
+    """Parities of one set over as many classes as it has shingles, or up to twice as many; None for small sets.
+
+    The number of classes is a power of two, so folding a signature in half gives that of half as many classes.
+    """
+    if len(codes) <= 64 * len(SIGNATURE):
+        return None
+    classes = 1 << (len(codes) - 1).bit_length()
+    numbers = np.bincount((mix(codes) & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+    return np.packbits((numbers & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def wide_difference(left: bytes | None, right: bytes | None) -> int:
+    """Classes in which two wide signatures differ: at most the number of shingles that only one set has."""
+    if left is None or right is None:
+        return 0
+    short, long = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    while len(long) > len(short):
+        long = long[: len(long) // 2] ^ long[len(long) // 2 :]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
 def first_tokens(codes: np.ndarray, seed: int) -> np.ndarray:
     """The first tokens of one set under the order that ``seed`` gives."""
     ranked = mix(codes ^ np.uint64(seed))
@@ -108,7 +133,7 @@ def _profiles(docs: DataFrame, id_type: str) -> DataFrame:
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, sketch = WordCoder(lower=True), np.zeros(SLICES * SLICE_SLOTS, np.int32)
-        names = ["doc_id", "n_shingles", "key_1", "key_2", *SIGNATURE, "slice", "counts"]
+        names = ["doc_id", "n_shingles", "key_1", "key_2", *SIGNATURE, "wide", "slice", "counts"]
         ids = None
         for batch in batches:
             ids = batch["doc_id"]
@@ -120,14 +145,16 @@ def _profiles(docs: DataFrame, id_type: str) -> DataFrame:
                 sizes, *keys = set_keys(text, codes, size)
                 columns = [pa.array(sizes), *map(pa.array, keys)]
                 columns += map(pa.array, signatures(text, codes, size))
+                ends = np.cumsum(sizes)
+                columns.append(pa.array([wide_signature(codes[end - n : end]) for n, end in zip(sizes, ends, strict=True)], pa.binary()))
                 yield pa.RecordBatch.from_arrays([ids.slice(texts.first, size), *columns, *none], names)
         if ids is not None:
-            none = [pa.nulls(SLICES, ids.type), *[pa.nulls(SLICES, pa.int64())] * (3 + len(SIGNATURE))]
+            none = [pa.nulls(SLICES, ids.type), *[pa.nulls(SLICES, pa.int64())] * (3 + len(SIGNATURE)), pa.nulls(SLICES, pa.binary())]
             counts = pa.array([part.tobytes() for part in sketch.reshape(SLICES, -1)], pa.binary())
             yield pa.RecordBatch.from_arrays([*none, pa.array(range(SLICES), pa.int32()), counts], names)
 
     schema = f"doc_id {id_type}, n_shingles long, key_1 long, key_2 long, "
-    schema += "".join(f"{name} long, " for name in SIGNATURE) + "slice int, counts binary"
+    schema += "".join(f"{name} long, " for name in SIGNATURE) + "wide binary, slice int, counts binary"
     return docs.mapInArrow(profile, schema)
 
 
@@ -210,6 +237,22 @@ def _compatible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return met.select("home", "a", "b").distinct()
 
 
+def _not_ruled_out(pairs: DataFrame, sets: DataFrame, id_type: str) -> DataFrame:
+    """The pairs (home, a, b) that wide signatures don't rule out either."""
+
+    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = np.array([wide_difference(x, y) for x, y in zip(*(batch[c].to_pylist() for c in ("wide_a", "wide_b")), strict=True)], np.int64)
+            sizes = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            keep = (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * sizes
+            yield batch.select(["home", "a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    for name in ("b", "a"):
+        facts = sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("wide").alias(f"wide_{name}"))
+        pairs = pairs.join(facts, name)
+    return pairs.mapInArrow(sift, f"home long, a {id_type}, b {id_type}").distinct()
+
+
 def _across_groups(placed: DataFrame) -> DataFrame:
     """(home, a, b): pairs of different groups that share a token and may be similar.
 
@@ -309,16 +352,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     member = known.select("doc_id", "key_1", "key_2").join(firsts, ["key_1", "key_2"]).select("doc_id", "first").distinct()
     member.write.parquet(f"{folder}/members")
     member = spark.read.parquet(f"{folder}/members")
-    sets = known.select(F.col("doc_id").alias("node"), "n_shingles", *SIGNATURE)
+    sets = known.select(F.col("doc_id").alias("node"), "n_shingles", *SIGNATURE, "wide")
     first_of = member.groupBy("doc_id").agg(F.min("first").alias("first"))
     same_id = member.select("doc_id", F.col("first").alias("a")).join(first_of, "doc_id")
     same_id = same_id.where("a != first").select("a", F.col("first").alias("b"))
 
     # Documents that share a prefix token, each beside the smallest of them.
-    group = Window.partitionBy("token", "part").orderBy("doc_id")
+    group = Window.partitionBy("token", "part").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tokens = _prefix_tokens(docs.where("doc_id is not null"), id_type, counts)
-    shared = tokens.withColumns({"pivot": F.first("doc_id").over(group), "next": F.lead("doc_id").over(group)})
-    shared = shared.where("hot or next is not null or pivot != doc_id").drop("next", "part")
+    shared = tokens.withColumns({
+        "pivot": F.first("doc_id").over(group), "members": F.count("*").over(group), "who": F.bit_xor(F.xxhash64("doc_id")).over(group),
+    }).where("hot or members > 1")
+    # Tokens with the same documents make the same pairs: one name for all of them.
+    name = F.when(F.col("hot"), F.col("token")).otherwise(F.xxhash64("pivot", "members", "who"))
+    shared = shared.select(name.alias("token"), "hot", "pivot", "doc_id").distinct()
     shared.write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     pivots = shared.where("hot").select("token", "pivot").distinct()
@@ -329,7 +376,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     y_first = first_of.select(F.col("doc_id").alias("y"), F.col("first").alias("b"))
     pairs = pairs.join(x_first, "x").join(y_first, "y").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = pairs.distinct().withColumn("home", F.xxhash64("a"))
-    _compatible(pairs, sets).write.parquet(f"{folder}/pairs")
+    _not_ruled_out(_compatible(pairs, sets), sets, id_type).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     links = _similar(pairs, docs, id_type).unionAll(same_id)
     links.write.parquet(f"{folder}/links")
@@ -343,7 +390,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = placed.join(open_tokens.select("token"), "token", "left_semi")
     _described(placed, sets, "node").write.parquet(f"{folder}/open")
     rest = _across_groups(spark.read.parquet(f"{folder}/open")).join(pairs, ["a", "b"], "left_anti")
-    rest.select("home", "a", "b").write.parquet(f"{folder}/rest")
+    _not_ruled_out(rest.select("home", "a", "b"), sets, id_type).write.parquet(f"{folder}/rest")
     rest = spark.read.parquet(f"{folder}/rest")
     groups = components(links.unionAll(_similar(rest, docs, id_type)))
 
