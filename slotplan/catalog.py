@@ -2,7 +2,7 @@
 
 Each function takes a SparkSession and the folder holding ``offer_days.parquet``,
 ``offer_day_updates.parquet`` and ``incumbent_plan.parquet`` and returns a DataFrame. They are
-thin compositions of the operators. Queries that build a schedule checkpoint its lines when called.
+thin compositions of the operators.
 """
 
 from __future__ import annotations

@@ -6,32 +6,43 @@ Plan shape for the default rule:
 2. Lines and profile meet in a join on a balanced key, which shuffles the lines. Hot
    customers' profiles are broadcast and their lines spread over several keys (``plans.skew``).
 3. Day picks are narrow column arithmetic on each joined line.
-4. Loads of the six days and their maximum come from one partial aggregation per customer.
-5. Fitness joins back on the same balanced key, which shuffles the checkpointed lines again.
+4. A schedule's fitness comes from a window over the same key, so the lines stay where they are.
+   Hot customers' loads are aggregated on their own and broadcast. Queries that need only the
+   fitness take it from one partial aggregation per customer.
 
-Nothing is collected or cached; ``build_schedule`` checkpoints the assigned lines once (see there).
-Each result is independent of partitioning and line order.
+Nothing is collected, cached or checkpointed. Each result is independent of partitioning and line
+order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotplan.functions.days import day_name
+from slotplan.functions.days import DAY_NAMES, day_name
 from slotplan.operators.assign import DEFAULT_RANDOM_SEED, DEFAULT_ROULETTE_SEED, pick, with_draws
 from slotplan.operators.metrics import assigned_fitness
 from slotplan.operators.profile import roulette_profile, supply
-from slotplan.sources.sinks import shared_dir
 from slotplan.plans.skew import (
     DEFAULT_ROWS_PER_TASK,
     KEY,
-    attach_more,
     attach_per_customer,
     customer_line_counts,
+    hot_lines,
 )
 
 
+def _facts(elig: DataFrame, method: str) -> DataFrame:
+    """What a pick needs to know of each customer, with its line count."""
+    return roulette_profile(supply(elig)) if method == "assign" else customer_line_counts(elig)
+
+
+def _picked(rows: DataFrame, keep: list[str], method: str, random_seed: int, roulette_seed: int) -> DataFrame:
+    """Lines with their customer's facts, each on its day: ``keep`` and day_id."""
+    rows = with_draws(rows, method, random_seed, roulette_seed)
+    return rows.select(*keep, pick(method, random_seed, roulette_seed, drawn=True).alias("day_id"))
+
+
 def assigned_lines(
     elig: DataFrame,
     method: str = "assign",
@@ -40,11 +51,8 @@ def assigned_lines(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Assigned lines: customer_id, _key (the balanced join key), product, day_id."""
-    facts = roulette_profile(supply(elig)) if method == "assign" else customer_line_counts(elig)
-    rows = with_draws(attach_per_customer(elig, facts, rows_per_task), method, random_seed, roulette_seed)
-    return rows.select(
-        "customer_id", KEY, "product", pick(method, random_seed, roulette_seed, drawn=True).alias("day_id")
-    )
+    rows = attach_per_customer(elig, _facts(elig, method), rows_per_task)
+    return _picked(rows, ["customer_id", KEY, "product"], method, random_seed, roulette_seed)
 
 
 def assign_days(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
@@ -69,21 +77,27 @@ def schedule_days(elig: DataFrame, method: str = "assign", **options) -> DataFra
     )
 
 
-def build_schedule(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
+def build_schedule(
+    elig: DataFrame,
+    method: str = "assign",
+    random_seed: int = DEFAULT_RANDOM_SEED,
+    roulette_seed: int = DEFAULT_ROULETTE_SEED,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
     """The schedule: CustomerId, product, day (name), fitness, one row per eligible row."""
-    rows_per_task = options.get("rows_per_task", DEFAULT_ROWS_PER_TASK)
-    # The assigned lines feed two branches (loads, then the join-back). Their join key mixes in
-    # the partition index, which Spark treats as nondeterministic and therefore never reuses
-    # across branches; a reliable checkpoint in the shared folder computes them once, keeps
-    # their partitioning for the join-back and cuts the lineage a lost executor would replay.
-    shared_dir(elig.sparkSession)
-    assigned = assigned_lines(elig, method, **options).checkpoint()
-    rows = attach_more(assigned, assigned_fitness(assigned), rows_per_task)
-    return rows.select(
+    facts, seeds = _facts(elig, method), (random_seed, roulette_seed)
+    rows = _picked(attach_per_customer(elig, facts, rows_per_task), ["customer_id", KEY, "product"], method, *seeds)
+    # All lines of an ordinary customer share one key and so one window. A hot customer's lines are
+    # spread over several; its fitness is the broadcast one.
+    together = Window.partitionBy("customer_id", KEY)
+    loads = [F.count_if(F.col("day_id") == i).over(together) for i in range(1, len(DAY_NAMES) + 1)]
+    rows = rows.select("customer_id", "product", "day_id", F.greatest(*loads).cast("int").alias("_near"))
+    hot = assigned_fitness(_picked(hot_lines(elig, facts, rows_per_task), ["customer_id"], method, *seeds))
+    return rows.join(F.broadcast(hot.drop("n_lines")), "customer_id", "left").select(
         F.col("customer_id").alias("CustomerId"),
         "product",
         day_name(F.col("day_id")).alias("day"),
-        F.col("fitness"),
+        F.coalesce("fitness", "_near").alias("fitness"),
     )
 
 

@@ -17,8 +17,8 @@ copies spread too, and a task retry recomputes the same key). Hot lines therefor
 Both key columns are primitive, so the sort-merge join sorts on a binary prefix.
 
 Both fact subsets come from the same per-customer table, so Spark reads that table's aggregation
-once. The lines keep their key column, and ``attach_more`` joins further facts (for instance the
-fitness computed from them) on the same key without shuffling the lines again.
+once. The lines keep their key column, so a window over the key sees all lines of an ordinary
+customer without another shuffle; ``hot_lines`` gives the other customers' lines for aggregation.
 """
 
 from __future__ import annotations
@@ -109,23 +109,10 @@ def attach_per_customer(
     return out.where(F.col("n_lines").isNotNull()) if how == "inner" else out
 
 
-def attach_more(keyed_rows: DataFrame, facts: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Join more one-row-per-customer facts onto lines that carry ``_part`` (inner join).
-
-    ``facts.n_lines`` must count the same lines as when the key was made, so a customer is hot or
-    ordinary in both joins. The lines are already partitioned by the key, so only the facts move.
-    """
+def hot_lines(rows: DataFrame, facts: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """The lines of hot customers with their facts; nothing but the few hot facts moves."""
     _check(rows_per_task)
-    keys = ["customer_id"]
-    keep = [c for c in facts.columns if c not in keys]
-    hot, cold = _split_facts(facts, rows_per_task, keep, keys)
-    hot = hot.drop(_SPLIT)
-    base = [c for c in keyed_rows.columns if c not in keep]
-    joined = keyed_rows.select(*base).join(F.broadcast(hot), keys, "left").join(
-        cold.hint("shuffle_merge"), [*keys, KEY], "left"
-    )
-    out = joined.select(*base, *[F.coalesce(F.col("_h_" + c), F.col("_c_" + c)).alias(c) for c in keep])
-    return out.where(F.col("n_lines").isNotNull())
+    return rows.join(F.broadcast(facts.where(_is_hot(rows_per_task))), "customer_id")
 
 
 def mark_rows(

@@ -29,6 +29,16 @@ def test_lines_shuffle_on_customer_and_part(spark, sf_small):
             assert "_part" in line.split("],")[0], line
 
 
+def test_schedule_moves_the_lines_once(spark, sf_small):
+    schedule = build_schedule(el.eligibility(catalog.raw_offer_days(spark, sf_small)))
+    schedule.collect()
+    plan = schedule._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in plan and "ExistingRDD" not in plan
+    # The balanced key deals out the lines and the facts they meet; the window needs no exchange.
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "_part" in line]
+    assert len(exchanges) == 2 and plan.count("Window [") == 1
+
+
 def test_hot_customer_lines_spread_over_partitions(spark, sf_small):
     elig = el.eligibility(catalog.raw_offer_days(spark, sf_small))
     n_chain = elig.where(F.col("customer_id") == CHAIN).count()
