@@ -113,20 +113,23 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(anchor, part, known, doc_id): one row for each anchor of each text.
 
     Anchors that several texts of a task have are known to be shared. Only one row of them has to meet
-    the rows of other tasks, in part 0; the rest are spread.
+    the rows of other tasks, in part 0; the rest are spread. Of whole copies, the one with the smallest
+    doc_id stands for all, whatever their order.
     """
-    coder, seen, ids, parts = WordCoder(), set(), [], []
+    coder, seen, ids, parts, copied = WordCoder(), {}, [], [], []
     rows = 0
     for batch in batches:
         ids.append(batch["doc_id"])
         for texts in text_slices(batch["text"]):
             words = coder.words(texts)
             n, key_1, key_2 = text_keys(words, len(texts.offsets) - 1)
-            fresh = np.zeros(len(n), bool)
+            own = np.arange(len(n)) + texts.first + rows
+            first = own.copy()  # row of the first copy met
             for i, key in enumerate(zip(key_1.tolist(), key_2.tolist(), strict=True)):
-                if n[i] >= WINDOW and key not in seen:
-                    seen.add(key)
-                    fresh[i] = True
+                if n[i] >= WINDOW:
+                    first[i] = seen.setdefault(key, first[i])
+            copied.append(first)
+            fresh = first == own
             begin, _, anchor = passages(words)
             text = words.text[begin]
             parts.append((anchor[fresh[text]], text[fresh[text]] + texts.first + rows))
@@ -134,6 +137,11 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not parts:
         return
     anchor, row = (np.concatenate(p) for p in zip(*parts, strict=True))
+    ids, copied = pa.chunked_array(ids), np.concatenate(copied)
+    falling = pc.sort_indices(ids).to_numpy()[::-1]
+    smallest = np.empty(len(ids), np.int64)
+    smallest[copied[falling]] = falling  # the last one written, with the smallest doc_id, stays
+    row = smallest[row]
     order = np.lexsort((row, anchor))
     anchor, row = anchor[order], row[order]
     new = np.ones(len(anchor), bool)
@@ -142,7 +150,7 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     same = np.append(anchor[1:] == anchor[:-1], False)
     later = np.concatenate([[False], same[:-1]])[: len(anchor)]
     part = np.where(later, 1 + row % 1000, 0)
-    ids = pa.chunked_array(ids).take(pa.array(row)).combine_chunks()
+    ids = ids.take(pa.array(row)).combine_chunks()
     columns = [pa.array(anchor.view(np.int64)), pa.array(part, pa.int32()), pa.array(same | later), ids]
     for at in range(0, len(row), 100_000):
         yield pa.RecordBatch.from_arrays([c.slice(at, 100_000) for c in columns], ["anchor", "part", "known", "doc_id"])
