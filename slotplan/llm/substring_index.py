@@ -5,6 +5,9 @@ among a window's 4-word groups is its anchor, so equal windows meet in one shard
 only one document has need no further work. Each shard builds an FM-index (a wavelet matrix over the
 Burrows-Wheeler transform of its word sequences) and runs a backward search for every window. The
 index gives the smallest document that holds the window; later documents lose the covered words.
+
+An anchor with more passages than a shard may hold, such as that of a common line, is not indexed: its
+windows are grouped by their own codes instead, so that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -193,6 +196,50 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names)
 
 
+def _frequent(batches: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """(anchor, n): how often each anchor occurs in a task, if ``least`` times or more."""
+    anchors = [batch["anchor"].to_numpy() for batch in batches]
+    if anchors:
+        anchor, n = np.unique(np.concatenate(anchors), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(anchor[n >= least]), pa.array(n[n >= least])], ["anchor", "n"])
+
+
+def _common_anchors(shards: DataFrame, limit: int) -> list[int]:
+    """All anchors of more than ``limit`` passages, and none of fewer than half as many.
+
+    Tasks leave out anchors that are rare among their own rows; together they leave out at most half of ``limit``.
+    """
+    anchors = shards.select("anchor")
+    least = limit / 2 / max(1, anchors.rdd.getNumPartitions())
+    counts = anchors.mapInArrow(lambda batches: _frequent(batches, least), "anchor long, n long")
+    return [row.anchor for row in counts.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= limit / 2).collect()]
+
+
+def _single_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of each passage with its place in the passage and a code of its words."""
+    for batch in batches:
+        length = pc.binary_length(batch["words"]).to_numpy() // CODE_BYTES
+        codes = np.zeros((length.sum(), 8), np.uint8)
+        codes[:, :CODE_BYTES] = np.frombuffer(b"".join(batch["words"].to_pylist()), np.uint8).reshape(-1, CODE_BYTES)
+        passage = np.repeat(np.arange(len(length)), length)
+        start, window = windows(Words(passage, codes.view(np.uint64).ravel(), passage, passage), WINDOW)
+        row = passage[start]
+        offset = start - (np.cumsum(length) - length)[row]
+        columns = [batch[c].take(pa.array(row)) for c in ("doc_id", "anchor", "passage")]
+        columns += [pa.array(offset, pa.int32()), pa.array(window.view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "passage", "offset", "window"])
+
+
+def _group_windows(shards: DataFrame) -> DataFrame:
+    """What ``_search`` finds, by grouping equal windows: a common window spreads over all tasks."""
+    id_type = shards.schema["doc_id"].dataType.simpleString()
+    single = shards.mapInArrow(_single_windows, f"doc_id {id_type}, anchor long, passage long, offset int, window long")
+    first = single.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"))
+    found = single.select("anchor", "passage", "offset", "window").join(first, ["anchor", "window"])
+    found = found.groupBy("anchor", "passage").agg(F.array_sort(F.collect_set(F.struct("offset", "first"))).alias("firsts"))
+    return found.select("anchor", "passage", F.col("firsts")["first"].alias("firsts"))
+
+
 def _search_shard(rows: pa.Table) -> pa.Table:
     """For each passage, the smallest document that holds each of its windows."""
     length = pc.binary_length(rows["words"]).to_numpy() // CODE_BYTES
@@ -326,10 +373,17 @@ def _without_repeats(docs: DataFrame) -> DataFrame:
     places = spark.read.parquet(f"{folder}/passages")
 
     shards = places.where("words is not null").select("doc_id", "anchor", "passage", "words")
-    shards = shards.repartition("anchor").sortWithinPartitions("anchor")
-    found = shards.mapInArrow(_search, f"anchor long, passage long, firsts array<{id_type}>")
+    common = _common_anchors(shards, SHARD_WORDS // (2 * WINDOW))  # a passage has fewer than 2 * WINDOW words
+    rare = shards
+    if common:
+        anchors = F.broadcast(spark.createDataFrame([(a,) for a in common], "anchor long"))
+        rare, crowded = shards.join(anchors, "anchor", "left_anti"), shards.join(anchors, "anchor", "left_semi")
+    rare = rare.select("doc_id", "anchor", "passage", "words").repartition("anchor").sortWithinPartitions("anchor")
+    found = rare.mapInArrow(_search, f"anchor long, passage long, firsts array<{id_type}>")
     # Several tasks may have sent the words of one passage; all of them got the same answer.
     found = found.groupBy("anchor", "passage").agg(F.first("firsts").alias("firsts"))
+    if common:
+        found = found.unionAll(_group_windows(crowded))
     hits = places.select("doc_id", "key", "start", "anchor", "passage").join(found, ["anchor", "passage"])
     hits = hits.select("doc_id", "key", "start", F.posexplode("firsts").alias("offset", "first")).where("first < doc_id")
     marks = hits.select("doc_id", "key", (F.col("start") + F.col("offset")).alias("start"))
