@@ -38,9 +38,13 @@ def _rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _distinct(ids: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    """Rows to search: of equal vectors, only those with the ``count`` smallest ids can be among the nearest."""
-    _, group = np.unique(np.ascontiguousarray(vectors).view(f"V{vectors.itemsize * vectors.shape[1]}").ravel(), return_inverse=True)
+    """Rows to search, without repeated ones: of equal vectors, only the ``count`` smallest ids can be among the nearest."""
+    vectors = np.ascontiguousarray(vectors + 0.0)  # turns -0.0 into 0.0
+    _, group = np.unique(vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel(), return_inverse=True)
     order = np.lexsort((ids, group))
+    new = np.ones(len(order), bool)
+    new[1:] = (group[order[1:]] != group[order[:-1]]) | (ids[order[1:]] != ids[order[:-1]])
+    order = order[new]
     begin = np.searchsorted(group[order], np.arange(group.max() + 1))
     return order[np.arange(len(order)) - begin[group[order]] < count]
 

@@ -29,6 +29,19 @@ def test_neighbours_are_exact(spark):
         assert np.allclose([s for _, s in near], scores[order], rtol=0, atol=1e-12)
 
 
+def test_repeated_rows_count_once(spark):
+    vectors = np.random.default_rng(4).normal(size=(40, 8))
+    vectors[:, 0] = 0.0
+    rows = [(i, v.tolist(), "") for i, v in enumerate(vectors)]
+    again = [(i, [-0.0, *v[1:]], "") for i, v, _ in rows]
+    once, twice, signed = (
+        nearest_neighbours(spark.createDataFrame(r, SCHEMA), F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect()
+        for r in (rows, rows + rows, rows + again)
+    )
+    assert len(once) == 4 * 5
+    assert once == twice == signed
+
+
 def test_few_or_no_vectors(spark):
     rows = [(0, [1.0, 0.0], ""), (1, [1.0, 1.0], ""), (2, [1.0], "")]
     found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
