@@ -27,11 +27,13 @@ CLASSES = (
     ("^[0-9A-Fa-f]+$", "0123456789abcdefABCDEF", 3.0),
     ("", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", 3.7),
 )
-#: Known harmless strings: without a digit or a letter, UUIDs, dates, and words joined by signs.
+#: Known harmless strings: without a digit or a letter, UUIDs, and words or numbers joined by signs.
 ALLOWED = (
-    r"^[^0-9]+$|^[^A-Za-z]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"^[^0-9]+$|^[^A-Za-z]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
     r"|^([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))*[/_=+-]*$"
 )
+#: A date, perhaps with a time, and a sign on either side. What stands before and after it is tested on its own.
+DATE = r"[/_=+-]?[0-9]{4}-[0-9]{2}-[0-9]{2}(?:T[0-9]{2}(?:-?[0-9]{2}){0,2}Z?)?[/_=+-]?"
 SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
@@ -93,7 +95,10 @@ def _scan(rows: DataFrame) -> DataFrame:
         overlap = F.exists("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
         return ~span["value"].rlike(ALLOWED) & ~overlap
 
-    more = F.filter(F.filter("candidates", fresh), lambda s: _is_random(s["value"]))
+    def is_secret(part: Column) -> Column:
+        return (F.char_length(part) >= WINDOW) & ~part.rlike(ALLOWED) & _is_random(part)
+
+    more = F.filter(F.filter("candidates", fresh), lambda s: F.exists(F.split(s["value"], DATE), is_secret))
     return found.select("row", "text", F.array_sort(F.concat("base", more)).alias("secrets"))
 
 
