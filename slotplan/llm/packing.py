@@ -15,11 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from slotplan.llm.byte_pairs import PATTERN, BytePairs, read_definition
+from slotplan.llm.byte_pairs import read_definition
+from slotplan.llm.text_encoder import TextEncoder
 
 WINDOW_TOKENS = 2048
 END_TOKEN = 1
@@ -134,9 +134,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(docs.sparkSession, vocabulary))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = BytePairs(definition.value)
-        ranks = {piece: i for i, piece in enumerate(known.pieces) if i not in known.special.values()}
-        coder = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=known.special)
+        encoder = TextEncoder(definition.value)
         packer, sequence = Packer(), TaskContext.get().partitionId() << TASK_BITS
         ids_of: dict[int, pa.Scalar] = {}
         row = 0
@@ -164,7 +162,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             for at in range(0, len(batch), 500):
                 windows = []
                 for doc_id, text in zip(batch["doc_id"][at : at + 500], batch["text"][at : at + 500], strict=True):
-                    ids = coder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                    ids = encoder.encode(text.as_py() or "")
                     ids = np.append(ids, END_TOKEN).astype("<u4")
                     ids_of[row] = doc_id.as_py()
                     windows += packer.place(Piece(row, 0, ids, len(ids)))

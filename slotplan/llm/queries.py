@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotplan.llm import (
-    byte_pairs, nearest, packing, quality_embeddings, quality_trees, secrets, shingle_join, substring_index, toxicity, warc,
+    byte_pairs, collocations, nearest, packing, quality_embeddings, quality_trees, ranked_search, secrets, shingle_join,
+    substring_index, token_files, toxicity, warc,
 )
 from slotplan.sources.tables import table_path
 
@@ -79,3 +80,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages that earlier documents have: word counts and a digest of what is kept."""
     kept = substring_index.remove_repeats(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def strongest_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best."""
+    return ranked_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from compressed files."""
+    return token_files.store_token_ids(_table(spark, tables_dir, "documents"))
