@@ -7,31 +7,21 @@ valid days all lie in X fit: N_X <= f * |X|. The optimum is therefore
 max over X of ceil(N_X / |X|). This is computed with three group-bys: rows to types, types to
 their supersets X, and X to the maximum.
 
-**Optimal schedule.** For each customer a max-flow on the type graph (types -> days, each day
-capped at f) says how many rows of each type go to each day. The graph has at most 63 + 6 nodes
-whatever the customer's size, so the per-customer solve runs in Python over type rows only
-(``mapInPandas`` over customer-partitioned, sorted type rows). Lines are then numbered within
-their (customer, type) group and handed out day by day. Numbering splits large groups into
-buckets first, so no task has to rank a very large customer's lines alone.
+**Optimal schedule.** ``placement`` finds how many rows of each type go to each day and hands the
+rows out.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from slotplan.functions.days import day_mask, day_name
+from slotplan.operators.placement import hand_out, lightest_placement, row_types
 from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK
 
 ALL_DAYS_MASK = 63
 COPIES_AT_ONCE = 10_000
-END_COLUMNS = [f"end{i}" for i in range(1, 7)]
 
 
 def day_types(elig: DataFrame) -> DataFrame:
@@ -58,164 +48,30 @@ def optimal_fitness(elig: DataFrame) -> DataFrame:
     return optimal_fitness_from_types(day_types(elig))
 
 
-def allocate(masks: list[int], counts: list[int], cap: int) -> list[list[int]]:
-    """Rows of each type per day so that no day exceeds ``cap``; raises when impossible.
-
-    Greedy fill (fewest valid days first, into the emptiest valid day), then augmenting paths
-    through the six days for whatever is left. Each type's valid days are the bits of its mask.
-    """
-    n_types = len(masks)
-    days_of = [[d for d in range(6) if masks[t] >> d & 1] for t in range(n_types)]
-    free = [cap] * 6
-    alloc = [[0] * 6 for _ in range(n_types)]
-    left = list(counts)
-    for t in sorted(range(n_types), key=lambda t: (len(days_of[t]), masks[t])):
-        for d in sorted(days_of[t], key=lambda d: -free[d]):
-            take = min(left[t], free[d])
-            alloc[t][d] += take
-            free[d] -= take
-            left[t] -= take
-    for t in range(n_types):
-        while left[t] > 0:
-            # Breadth-first search over days: move along a valid day of t, then from a day to
-            # another day through a type that has rows on the first and may use the second.
-            parent: dict[int, tuple[int, int] | None] = {d: None for d in days_of[t]}
-            queue = list(days_of[t])
-            target = next((d for d in queue if free[d] > 0), None)
-            while target is None and queue:
-                d = queue.pop(0)
-                for u in range(n_types):
-                    if alloc[u][d] > 0:
-                        for e in days_of[u]:
-                            if e not in parent:
-                                parent[e] = (d, u)
-                                if free[e] > 0:
-                                    target = e
-                                    break
-                                queue.append(e)
-                    if target is not None:
-                        break
-            if target is None:
-                raise ValueError("no schedule within the given busiest-day cap")
-            path = []
-            start = target
-            while parent[start] is not None:
-                d, u = parent[start]
-                path.append((d, u, start))
-                start = d
-            amount = min([left[t], free[target], *[alloc[u][d] for d, u, _ in path]])
-            for d, u, e in path:
-                alloc[u][d] -= amount
-                alloc[u][e] += amount
-            alloc[t][start] += amount
-            free[target] -= amount
-            left[t] -= amount
-    return alloc
-
-
-ALLOCATION_SCHEMA = "customer_id bigint, mask int, " + ", ".join(f"{c} bigint" for c in END_COLUMNS)
-
-
-def _solve_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per customer (rows arrive sorted by customer), cumulative day allocation ends per type."""
-    carry = None
-
-    def solve(frame: pd.DataFrame) -> pd.DataFrame:
-        custs = frame["customer_id"].tolist()
-        masks = frame["mask"].astype(int).tolist()
-        counts = frame["n"].astype(int).tolist()
-        caps = frame["f"].astype(int).tolist()
-        out = []
-        start = 0
-        for i in range(1, len(custs) + 1):
-            if i < len(custs) and custs[i] == custs[start]:
-                continue
-            alloc = allocate(masks[start:i], counts[start:i], caps[start])
-            for mask, row in zip(masks[start:i], alloc):
-                ends, acc = [], 0
-                for v in row:
-                    acc += v
-                    ends.append(acc)
-                out.append([custs[start], mask, *ends])
-            start = i
-        return pd.DataFrame(out, columns=["customer_id", "mask", *END_COLUMNS])
-
-    for batch in batches:
-        frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
-        if frame.empty:
-            continue
-        last = frame["customer_id"].iloc[-1]
-        done = frame[frame["customer_id"] != last]
-        carry = frame[frame["customer_id"] == last]
-        if not done.empty:
-            yield solve(done)
-    if carry is not None and not carry.empty:
-        yield solve(carry)
-
-
-def allocations(types: DataFrame, fitness: DataFrame) -> DataFrame:
-    """Per (customer, mask): end1..end6, the cumulative rows given to Monday..Saturday."""
-    # Ship the solver's code with the task instead of by module name, so Python workers need no
-    # installed copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    staged = (
-        types.join(fitness.select("customer_id", F.col("optimal_fitness").alias("f")), "customer_id")
-        .repartition("customer_id")
-        .sortWithinPartitions("customer_id", "mask")
+def schedule_rows(placed: DataFrame, *more: str) -> DataFrame:
+    """Placed rows as a schedule: CustomerId, product, day, fitness and ``more`` columns, copies written out."""
+    # Copies come in runs of bounded length, so no array grows with their number.
+    runs = placed.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(COPIES_AT_ONCE))))
+    run = F.least(F.col("n") - F.col("_done"), F.lit(COPIES_AT_ONCE)).cast("int")
+    return runs.select(
+        F.col("customer_id").alias("CustomerId"),
+        "product",
+        F.explode(F.array_repeat(day_name(F.col("day_id")), run)).alias("day"),
+        "fitness",
+        *more,
     )
-    return staged.mapInPandas(_solve_sorted, ALLOCATION_SCHEMA)
+
+
+def counted_lines(elig: DataFrame) -> DataFrame:
+    """Eligibility rows with equal product and valid days, counted, for placement without preferred days."""
+    lines = elig.groupBy("customer_id", "product", day_mask().alias("mask")).agg(F.count(F.lit(1)).alias("copies"))
+    return lines.withColumn("prefer", F.lit(0))
 
 
 def optimal_schedule(elig: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """A schedule reaching every customer's optimal fitness: CustomerId, product, day, fitness."""
-    types = day_types(elig)
-    fitness = optimal_fitness_from_types(types)
-    alloc = allocations(types, fitness).join(fitness, "customer_id")
-
-    # Copies of a line are counted first, so a group of them is one row until the end. Products are
-    # ranked by a hash, and types larger than one task are split into ranges of that hash, so
-    # splitting never changes a rank. At most total_rows / rows_per_task types are split: broadcast.
-    big = types.where(F.col("n") > rows_per_task).select(
-        "customer_id", "mask", F.ceil(F.col("n") / F.lit(rows_per_task)).cast("int").alias("_nb")
-    )
-    lines = elig.groupBy("customer_id", day_mask().alias("mask"), "product").agg(F.count(F.lit(1)).alias("_copies"))
-    lines = lines.withColumn("_hash", F.shiftrightunsigned(F.xxhash64("product"), 33))
-    lines = lines.join(F.broadcast(big), ["customer_id", "mask"], "left").withColumn(
-        "_bucket", F.shiftright(F.col("_hash") * F.coalesce(F.col("_nb"), F.lit(1)), 31)
-    )
-    in_bucket = Window.partitionBy("customer_id", "mask", "_bucket").orderBy("_hash", "product")
-    lines = lines.withColumn("_to", F.sum("_copies").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-
-    bucket_sizes = lines.groupBy("customer_id", "mask", "_bucket").agg(F.sum("_copies").alias("_size"))
-    before = Window.partitionBy("customer_id", "mask").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = bucket_sizes.select(
-        "customer_id", "mask", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
-    facts = offsets.join(alloc, ["customer_id", "mask"])
-    placed = lines.join(facts, ["customer_id", "mask", "_bucket"])
-
-    # A product's copies take the ranks [first, last); each day takes the part that lies in its range.
-    last = F.col("_offset") + F.col("_to")
-    first = last - F.col("_copies")
-    starts = [F.lit(0), *map(F.col, END_COLUMNS[:-1])]
-    shares = F.array(
-        *[
-            F.struct(F.lit(i).alias("day_id"), (F.least(last, F.col(end)) - F.greatest(first, start)).alias("n"))
-            for i, (start, end) in enumerate(zip(starts, END_COLUMNS), start=1)
-        ]
-    )
-    shares = placed.select("customer_id", "product", "optimal_fitness", F.explode(shares).alias("s")).where("s.n > 0")
-    # Copies are written out in runs of bounded length, so no array grows with their number.
-    runs = shares.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col("s.n") - 1, F.lit(COPIES_AT_ONCE))))
-    run = F.least(F.col("s.n") - F.col("_done"), F.lit(COPIES_AT_ONCE)).cast("int")
-    return runs.select(
-        F.col("customer_id").alias("CustomerId"),
-        "product",
-        F.explode(F.array_repeat(day_name(F.col("s.day_id")), run)).alias("day"),
-        F.col("optimal_fitness").alias("fitness"),
-    )
+    lines = counted_lines(elig)
+    return schedule_rows(hand_out(lines, lightest_placement(row_types(lines)), rows_per_task))
 
 
 # ---------------------------------------------------------------------------------------------
