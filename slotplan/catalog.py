@@ -11,18 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotplan.operators import changes as ch
+from slotplan.operators import checks as ck
 from slotplan.operators import compare as cmp
 from slotplan.operators import eligibility as el
+from slotplan.operators import history as hi
 from slotplan.operators import incumbent as inc
+from slotplan.operators import levelling as lv
 from slotplan.operators import metrics as mt
 from slotplan.operators import optimal as opt
 from slotplan.operators import profile as pf
+from slotplan.operators import replan as rp
 from slotplan.operators.assign import random_day as _random_day
 from slotplan.operators.assign import uniform_day as _uniform_day
 from slotplan.operators.calendar import calendar_entries as _calendar_entries
 from slotplan.operators.calendar import weekly_calendar as _weekly_calendar
 from slotplan.operators.violations import schedule_violations as _schedule_violations
+from slotplan.plans import jobs
 from slotplan.plans import schedule as sc
+from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, split_report
+from slotplan.sources.sinks import fresh_dir
 from slotplan.sources.tables import read_incumbent_plan, read_offer_days, read_updates, table_path
 
 # Default moment for the as-of replay: midway through the change feed's span.
@@ -171,6 +178,28 @@ def optimal_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opt.optimal_schedule(_elig(spark, tables_dir))
 
 
+def optimal_schedule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, whether the optimal schedule is complete, valid and as light as possible."""
+    e = _elig(spark, tables_dir)
+    return ck.schedule_check(e, opt.optimal_schedule(e), opt.optimal_fitness(e))
+
+
+def staff_levelled_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The optimal schedule that spreads the company's offers most evenly over the weekdays."""
+    return lv.staff_levelled_schedule(_elig(spark, tables_dir))
+
+
+def hot_customer_report(spark: SparkSession, tables_dir: str, max_lines: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Per customer, its lines and into how many parts joins split them."""
+    return split_report(_elig(spark, tables_dir), max_lines)
+
+
+def schedule_job_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the schedule job into a new folder and compare its tables with what they should hold."""
+    path = table_path(tables_dir, "offer_days")
+    return jobs.check_outputs(spark, path, jobs.run_schedule(spark, path, fresh_dir(spark, "schedule-job")))
+
+
 def fitness_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer, heuristic fitness above the optimum."""
     e = _elig(spark, tables_dir)
@@ -274,6 +303,16 @@ def incumbent_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.incumbent_calendar(_plan(spark, tables_dir))
 
 
+def plan_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The existing plan brought up to date, moving only offers whose planned day is no longer valid."""
+    return rp.repair_plan(_merged(spark, tables_dir), inc.clean_plan(_plan(spark, tables_dir)))
+
+
+def least_change_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The schedule with the lightest busiest days that keeps most offers on their planned day."""
+    return rp.least_change_schedule(_merged(spark, tables_dir), inc.clean_plan(_plan(spark, tables_dir)))
+
+
 def score_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The schedule's score against the existing plan's, with a grade band."""
     return mt.score_band(sc.fitness_of(_elig(spark, tables_dir)), inc.incumbent_fitness(_plan(spark, tables_dir)))
@@ -313,6 +352,16 @@ def eligibility_as_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     return ch.merge_eligibility(_elig(spark, tables_dir), _updates(spark, tables_dir), as_of=as_of)
 
 
+def eligibility_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligibility rows with the period in which they held."""
+    return hi.eligibility_history(_elig(spark, tables_dir), _updates(spark, tables_dir))
+
+
+def daily_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The schedule's overall score at the end of each date with changes."""
+    return hi.daily_score(_elig(spark, tables_dir), _updates(spark, tables_dir))
+
+
 def changed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose eligibility the feed altered."""
     return ch.changed_customers(_elig(spark, tables_dir), _updates(spark, tables_dir))

@@ -86,8 +86,9 @@ def divide(loads: np.ndarray, least: np.ndarray) -> np.ndarray:
         levels.append(last[::2] + last[1::2])
     loads = loads[None]
     for members in reversed(levels[:-1]):
+        loads = loads[: len(members) // 2]  # without the loads of a member that was made up for a pair
         left = between(members[::2], over_sets(loads) - members[1::2])
-        loads = np.stack([left, loads - left], axis=1).reshape(-1, N_DAYS)[: len(members)]
+        loads = np.stack([left, loads - left], axis=1).reshape(-1, N_DAYS)
     return loads[: len(least)]
 
 

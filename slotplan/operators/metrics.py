@@ -35,13 +35,13 @@ def customer_fitness(load: DataFrame) -> DataFrame:
     return load.groupBy("customer_id").agg(F.max("load").cast("int").alias("fitness"))
 
 
-def assigned_fitness(assigned: DataFrame) -> DataFrame:
-    """Largest daily load and line count per customer of assigned lines: customer_id, fitness, n_lines.
+def assigned_fitness(assigned: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Largest daily load and line count per customer (or ``keys``) of assigned lines: keys, fitness, n_lines.
 
     Counts all six days in one group-by, so the lines' partial counts are shuffled once.
     """
     loads = [F.count_if(F.col("day_id") == i) for i in range(1, len(DAY_NAMES) + 1)]
-    return assigned.groupBy("customer_id").agg(
+    return assigned.groupBy(*(keys or ["customer_id"])).agg(
         F.greatest(*loads).cast("int").alias("fitness"), F.count(F.lit(1)).alias("n_lines")
     )
 

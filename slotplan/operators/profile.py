@@ -31,9 +31,9 @@ def _sum(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, cols)
 
 
-def supply(elig: DataFrame) -> DataFrame:
-    """Per customer: c1..c6 (rows valid per day), total S and n_lines (rows)."""
-    counts = elig.groupBy("customer_id").agg(
+def supply(elig: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per customer (or ``keys``): c1..c6 (rows valid per day), total S and n_lines (rows)."""
+    counts = elig.groupBy(*(keys or ["customer_id"])).agg(
         *[F.sum(F.col(c).cast("long")).alias(s) for c, s in zip(DAY_COLUMNS, SUPPLY_COLUMNS)],
         F.count(F.lit(1)).alias("n_lines"),
     )
@@ -126,8 +126,8 @@ def cumulative_weights(supply_df: DataFrame) -> DataFrame:
     )
 
 
-def roulette_profile(supply_df: DataFrame) -> DataFrame:
-    """Per customer: m (open days), n_lines and the five roulette cut points cut1..cut5.
+def roulette_profile(supply_df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per customer (or ``keys``, as in ``supply``): m (open days), n_lines and the five roulette cut points cut1..cut5.
 
     cut_i = ceil(R_i * 2^52 / T), computed exactly with 38-digit decimals and integral division,
     for customers with m > 1 (NULL otherwise). A draw N picks day i for the first i with
@@ -140,8 +140,9 @@ def roulette_profile(supply_df: DataFrame) -> DataFrame:
     for i in range(5):
         acc = acc + nums[i]
         running.append(acc.alias(f"_r{i + 1}"))
+    keys = keys or ["customer_id"]
     staged = supply_df.select(
-        "customer_id",
+        *keys,
         "n_lines",
         m.cast("int").alias("m"),
         (F.col("total") * (m - 1)).alias("_t"),
@@ -155,7 +156,7 @@ def roulette_profile(supply_df: DataFrame) -> DataFrame:
         ).alias(CUT_COLUMNS[i - 1])
         for i in range(1, 6)
     ]
-    return staged.select("customer_id", "n_lines", "m", *cuts)
+    return staged.select(*keys, "n_lines", "m", *cuts)
 
 
 def roulette_pick(n: Column) -> Column:

@@ -27,7 +27,7 @@ def planned_pairs(elig: DataFrame, plan: DataFrame) -> DataFrame:
     planned days, valid or not; 0 if the plan lacks the product).
     """
     valid = elig.groupBy(*PAIR).agg(F.bit_or(day_mask()).alias("valid"))
-    day = F.shiftleft(F.lit(1), day_id_of_name(F.col("day")) - 1)
+    day = F.call_function("shiftleft", F.lit(1), day_id_of_name(F.col("day")) - 1)
     planned = plan.groupBy(F.col("CustomerId").alias("customer_id"), "product").agg(F.bit_or(day).alias("planned"))
     # Both sides have one row for each customer product, so no key is large.
     return valid.join(planned, PAIR, "left").select(*PAIR, "valid", F.coalesce("planned", F.lit(0)).alias("planned"))
@@ -63,5 +63,5 @@ def least_change_schedule(elig: DataFrame, plan: DataFrame, rows_per_task: int =
         F.lit(1).cast("long").alias("copies"),
     )
     placed = hand_out(lines, lightest_placement(row_types(lines)), rows_per_task)
-    kept = F.col("prefer").bitwiseAND(F.shiftleft(F.lit(1), F.col("day_id") - 1)) > 0
+    kept = F.col("prefer").bitwiseAND(F.call_function("shiftleft", F.lit(1), F.col("day_id") - 1)) > 0
     return schedule_rows(placed.withColumn("kept", kept), "kept")

@@ -32,9 +32,9 @@ from slotplan.plans.skew import (
 )
 
 
-def _facts(elig: DataFrame, method: str) -> DataFrame:
-    """What a pick needs to know of each customer, with its line count."""
-    return roulette_profile(supply(elig)) if method == "assign" else customer_line_counts(elig)
+def _facts(elig: DataFrame, method: str, keys: list[str] | None = None) -> DataFrame:
+    """What a pick needs to know of each customer (or ``keys``), with its line count."""
+    return roulette_profile(supply(elig, keys), keys) if method == "assign" else customer_line_counts(elig, keys)
 
 
 def _picked(rows: DataFrame, keep: list[str], method: str, random_seed: int, roulette_seed: int) -> DataFrame:
@@ -49,10 +49,11 @@ def assigned_lines(
     random_seed: int = DEFAULT_RANDOM_SEED,
     roulette_seed: int = DEFAULT_ROULETTE_SEED,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    keys: list[str] | None = None,
 ) -> DataFrame:
-    """Assigned lines: customer_id, _key (the balanced join key), product, day_id."""
-    rows = attach_per_customer(elig, _facts(elig, method), rows_per_task)
-    return _picked(rows, ["customer_id", KEY, "product"], method, random_seed, roulette_seed)
+    """Assigned lines: customer_id (or ``keys``), _key (the balanced join key), product, day_id."""
+    rows = attach_per_customer(elig, _facts(elig, method, keys), rows_per_task, keys=keys)
+    return _picked(rows, [*(keys or ["customer_id"]), KEY, "product"], method, random_seed, roulette_seed)
 
 
 def assign_days(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
@@ -60,9 +61,13 @@ def assign_days(elig: DataFrame, method: str = "assign", **options) -> DataFrame
     return assigned_lines(elig, method, **options).drop(KEY)
 
 
-def fitness_of(elig: DataFrame, method: str = "assign", **options) -> DataFrame:
-    """Per-customer fitness of a pick method, without materialising the schedule rows."""
-    return assigned_fitness(assigned_lines(elig, method, **options)).drop("n_lines")
+def fitness_of(elig: DataFrame, method: str = "assign", keys: list[str] | None = None, **options) -> DataFrame:
+    """Per-customer fitness of a pick method, without materialising the schedule rows.
+
+    With ``keys``, customer_id among them, each of their values is a schedule of its own, for instance a customer's at
+    one of several dates.
+    """
+    return assigned_fitness(assigned_lines(elig, method, keys=keys, **options), keys).drop("n_lines")
 
 
 def schedule_days(elig: DataFrame, method: str = "assign", **options) -> DataFrame:

@@ -39,6 +39,20 @@ def customer_line_counts(rows: DataFrame, keys: list[str] | None = None) -> Data
     return rows.groupBy(*(keys or ["customer_id"])).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def split_report(rows: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Per customer, its lines and into how many parts the joins of this module split them.
+
+    Returns customer_id, lines, split (whether there is more than one part) and parts.
+    """
+    _check(rows_per_task)
+    return customer_line_counts(rows).select(
+        "customer_id",
+        F.col("n_lines").alias("lines"),
+        _is_hot(rows_per_task).alias("split"),
+        _split(rows_per_task).alias("parts"),
+    )
+
+
 def _check(rows_per_task: int) -> None:
     if rows_per_task < 1:
         raise ValueError("rows_per_task must be positive")

@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotplan.sources.tables import CSV_TEXT
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
@@ -55,10 +57,10 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 
 def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Deliver a result table as Parquet or CSV (with a header)."""
+    """Deliver a result table as Parquet or CSV (with a header; texts come back unchanged)."""
     if fmt == "parquet":
         write_table(df, path)
     elif fmt == "csv":
-        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+        df.write.mode("overwrite").options(**CSV_TEXT).option("header", True).csv(path)
     else:
         raise ValueError(f"unsupported export format {fmt!r}")

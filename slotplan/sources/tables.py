@@ -17,6 +17,9 @@ OFFER_DAY_COLUMNS = ["customer_id", "product", *DAY_COLUMNS]
 # Header aliases accepted for the customer column of a CSV drop.
 CUSTOMER_ID_ALIASES = ("customer_id", "customerid")
 
+# CSV options that keep texts as they are: quotes inside a field are doubled, backslashes and spaces mean themselves.
+CSV_TEXT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 UPDATE_SCHEMA = (
     "change_id bigint, customer_id bigint, product string, op string, monday int, tuesday int, "
     "wednesday int, thursday int, friday int, saturday int, changed_at timestamp, received_at timestamp"
@@ -56,17 +59,21 @@ def read_offer_days_csv(spark: SparkSession, path: str, multi_line: bool = False
     of reading each file in a single task.
     """
     raw = (
-        spark.read.option("header", True)
+        spark.read.options(**CSV_TEXT)
+        .option("header", True)
         .option("inferSchema", False)
-        .option("escape", '"')
         .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return _as_text_columns(raw)
 
 
+def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A schedule that was exported as CSV: CustomerId, product, day, fitness."""
+    raw = spark.read.options(**CSV_TEXT).option("header", True).option("multiLine", True).csv(path)
+    return raw.select(F.col("CustomerId").cast("bigint"), "product", "day", F.col("fitness").cast("int"))
+
+
 def read_updates(spark: SparkSession, path: str) -> DataFrame:
     """The eligibility change feed."""
     return spark.read.parquet(path).select(*[c.split(" ")[0] for c in UPDATE_SCHEMA.split(", ")])
