@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from slotplan.functions.days import DAY_NAMES
+from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK
 
 EMPTY_DAY = "-"
+RANGE_SAMPLES = 100
 
 
 def weekly_calendar(schedule: DataFrame) -> DataFrame:
@@ -47,14 +49,37 @@ def weekly_calendar(schedule: DataFrame) -> DataFrame:
     )
 
 
-def calendar_entries(schedule: DataFrame) -> DataFrame:
+def _product_ranges(schedule: DataFrame, rows_per_task: int) -> DataFrame:
+    """For customers with more rows than one task should sort: CustomerId and the products at which ranges begin.
+
+    The limits are every hundredth product of a sample by hash, about one for each ``rows_per_task`` rows. They depend on
+    the products alone, so every reading of the schedule is cut alike.
+    """
+    hot = schedule.groupBy("CustomerId").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_task)
+    every = max(1, rows_per_task // RANGE_SAMPLES)
+    sampled = schedule.join(F.broadcast(hot), "CustomerId", "left_semi").where(F.pmod(F.xxhash64("product"), F.lit(every)) == 0)
+    products = sampled.groupBy("CustomerId").agg(F.array_sort(F.collect_set("product")).alias("_products"))
+    limits = F.filter("_products", lambda _, i: i % RANGE_SAMPLES == RANGE_SAMPLES - 1)
+    return products.select("CustomerId", limits.alias("_limits"))
+
+
+def calendar_entries(schedule: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """The calendar as one row per entry, numbered by product within the customer's day.
 
-    No row holds more than one product, so accounts of any size fit.
+    No row holds more than one product, and the products of a very large account are sorted in ranges by several tasks,
+    so accounts of any size fit.
     """
-    order = Window.partitionBy("CustomerId", "day").orderBy("product")
-    position = F.row_number().over(order).cast("bigint").alias("position")
-    return schedule.select("CustomerId", "day", position, "product", "fitness")
+    # Few customers are that large: at most total_rows / rows_per_task, with as many ranges. Both tables are broadcast.
+    cut = schedule.join(F.broadcast(_product_ranges(schedule, rows_per_task)), "CustomerId", "left")
+    place = F.size(F.filter(F.coalesce("_limits", F.array().cast("array<string>")), lambda limit: limit <= F.col("product")))
+    cut = cut.select("CustomerId", "day", "product", "fitness", place.alias("_range"))
+    sizes = cut.groupBy("CustomerId", "day", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("CustomerId", "day").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_before", F.sum("_n").over(before)).where(F.col("_before") > 0).drop("_n")
+    in_range = F.row_number().over(Window.partitionBy("CustomerId", "day", "_range").orderBy("product"))
+    numbered = cut.withColumn("_position", in_range).join(F.broadcast(offsets), ["CustomerId", "day", "_range"], "left")
+    position = (F.col("_position") + F.coalesce("_before", F.lit(0))).cast("bigint").alias("position")
+    return numbered.select("CustomerId", "day", position, "product", "fitness")
 
 
 # DuckDB statement: calendar entries of a relation ``sched(CustomerId, product, day, fitness)``.

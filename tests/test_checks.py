@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotplan.functions.days import DAY_COLUMNS, DAY_NAMES
+from slotplan.operators.calendar import _product_ranges, calendar_entries
 from slotplan.operators.checks import compare_rows, schedule_check
 from slotplan.operators.eligibility import eligibility
 from slotplan.operators.optimal import optimal_fitness, optimal_schedule
@@ -124,3 +125,17 @@ def test_joins_split_customers_as_reported(spark, limit):
     joined = attach_per_customer(elig, customer_line_counts(elig), limit)
     parts = dict(joined.groupBy("customer_id").agg(F.count_distinct(KEY)).collect())
     assert parts == {c: n for c, (_, _, n) in report.items()}
+
+
+def test_calendar_numbers_a_large_customer_in_ranges(spark):
+    pick = random.Random(8)
+    rows = [(c, f"{pick.choice('aé東Z')}{pick.randint(0, 900)}", pick.choice(DAY_NAMES[:3]), 1) for c in [1] * 3_000 + [2] * 40]
+    schedule = spark.createDataFrame(rows, SCHEDULE).repartition(5)
+    want = set()
+    for customer, day in {(c, d) for c, _, d, _ in rows}:
+        products = sorted((p for c, p, d, _ in rows if (c, d) == (customer, day)), key=str.encode)
+        want |= {(customer, day, i, p, 1) for i, p in enumerate(products, 1)}
+    assert _product_ranges(schedule, 200).first()["_limits"]
+    for rows_per_task in (200, 1_000_000):
+        found = calendar_entries(schedule, rows_per_task).collect()
+        assert len(found) == len(rows) and set(map(tuple, found)) == want
