@@ -28,7 +28,7 @@ from slotplan.operators.calendar import weekly_calendar as _weekly_calendar
 from slotplan.operators.violations import schedule_violations as _schedule_violations
 from slotplan.plans import jobs
 from slotplan.plans import schedule as sc
-from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, split_report
+from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, mark_rows, split_report
 from slotplan.sources.sinks import fresh_dir
 from slotplan.sources.tables import read_incumbent_plan, read_offer_days, read_updates, table_path
 
@@ -373,8 +373,10 @@ def eligibility_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schedule_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The schedule of the updated eligibility."""
-    return sc.build_schedule(_merged(spark, tables_dir))
+    """The schedule after the feed: everyone is scheduled from the drop, then changed customers again."""
+    out = fresh_dir(spark, "schedule-after-updates")
+    paths = jobs.run_updates(spark, table_path(tables_dir, "offer_days"), _updates(spark, tables_dir), out)
+    return jobs.read_schedule(spark, paths["schedule"])
 
 
 def fitness_change_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,6 +384,9 @@ def fitness_change_after_updates(spark: SparkSession, tables_dir: str) -> DataFr
     e = _elig(spark, tables_dir)
     u = _updates(spark, tables_dir)
     changed = ch.changed_customers(e, u).select("customer_id")
+    # Only lines and changes of customers that the feed names are scheduled.
+    named = u.select("customer_id").distinct()
+    e = mark_rows(e, named, ["customer_id"]).where("_marked").drop("_marked")
     before = sc.fitness_of(e).select("customer_id", F.col("fitness").alias("fitness_before"))
     after = sc.fitness_of(ch.merge_eligibility(e, u)).select("customer_id", F.col("fitness").alias("fitness_after"))
     j = changed.join(before, "customer_id", "left").join(after, "customer_id", "left")

@@ -46,16 +46,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``, leaving the others untouched."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Deliver a result table as Parquet or CSV (with a header; texts come back unchanged)."""
     if fmt == "parquet":

@@ -5,12 +5,12 @@ folder, so a restarted query resumes after the last committed micro-batch; the m
 was running at the stop is replayed, and each sink below is written so that a replay changes
 nothing:
 
-* ``run_eligibility_stream`` applies each micro-batch to the bucketed eligibility store
-  (``plans.jobs.apply_to_store``): a change older than the pair's remembered change is ignored,
-  so late arrivals never overwrite newer changes and redeliveries have no further effect.
-* ``run_schedule_stream`` plans the same store update, rewrites the schedule buckets of the
-  customers whose rows changed, and only then commits the store. A replay after a stop before the
-  commit redoes both steps; after it, finds nothing left to do.
+* ``run_eligibility_stream`` adds each micro-batch's changes to the eligibility store's log
+  (``plans.jobs.log_changes``). Only the last change of a customer product counts, so late arrivals
+  never overwrite newer changes, and redeliveries and replays have no further effect.
+* ``run_schedule_stream`` writes new rows for the customers whose eligibility the micro-batch
+  changed, and then logs its changes. A replay after a stop before that redoes both steps; after it,
+  finds no customer changed.
 * ``run_hourly_counts`` keeps exact per-hour change counts: duplicates are dropped by change_id in
   the query's state and the hourly counts are re-emitted in complete mode, each micro-batch
   replacing the stored result. No watermark is set because late changes must still count; the
@@ -26,18 +26,16 @@ from pyspark.sql import functions as F
 from slotplan.operators.eligibility import eligibility
 from slotplan.plans.jobs import (
     DEFAULT_BUCKETS,
-    apply_to_store,
-    commit_store,
+    apply_updates,
     exists,
+    has_store,
     init_store,
-    live_rows,
-    plan_store_update,
+    log_changes,
     read_raw,
     read_schedule,
     read_store,
-    reschedule,
+    start_tables,
 )
-from slotplan.plans.schedule import build_schedule
 from slotplan.sources.sinks import fresh_dir, shared_dir, write_table
 from slotplan.sources.tables import UPDATE_SCHEMA, table_path
 
@@ -80,11 +78,11 @@ def run_eligibility_stream(
     """Apply every available feed file to the eligibility store; returns the store path."""
     shared_dir(spark)
     store, checkpoint = f"{work_dir}/eligibility", f"{work_dir}/_checkpoints/eligibility"
-    if not exists(spark, store):
+    if not has_store(spark, store):
         init_store(spark, eligibility(read_raw(spark, offer_days_path)), store, n_buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_to_store(spark, store, batch, n_buckets)
+        log_changes(spark, store, batch)
 
     _run(updates_stream(spark, source_dir, file_glob, max_files), checkpoint, handle)
     return store
@@ -100,23 +98,12 @@ def run_schedule_stream(
     max_files: int | None = None,
 ) -> str:
     """Keep the eligibility store and the schedule table current; returns the schedule path."""
-    from slotplan.plans.jobs import BUCKET, customer_bucket
-
-    shared_dir(spark)
     store, schedule = f"{work_dir}/eligibility", f"{work_dir}/schedule"
     checkpoint = f"{work_dir}/_checkpoints/schedule"
-    if not exists(spark, store):
-        init_store(spark, eligibility(read_raw(spark, offer_days_path)), store, n_buckets)
-    if not exists(spark, schedule):
-        sched = build_schedule(read_store(spark, store))
-        write_table(sched.withColumn(BUCKET, customer_bucket(F.col("CustomerId"), n_buckets)), schedule, [BUCKET])
+    start_tables(spark, offer_days_path, store, schedule, n_buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Reschedule from the planned state, then commit it: a replayed micro-batch either finds
-        # the old store and redoes both steps, or the new store and nothing left to do.
-        new_state, changed = plan_store_update(spark, store, batch, n_buckets)
-        reschedule(spark, live_rows(new_state), schedule, changed, n_buckets)
-        commit_store(new_state, store)
+        apply_updates(spark, store, schedule, batch, n_buckets)
 
     _run(updates_stream(spark, source_dir, file_glob, max_files), checkpoint, handle)
     return schedule
