@@ -7,6 +7,8 @@ thin compositions of the operators.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from slotplan.operators import metrics as mt
 from slotplan.operators import optimal as opt
 from slotplan.operators import profile as pf
 from slotplan.operators import replan as rp
+from slotplan.operators import visits as vi
 from slotplan.operators.assign import random_day as _random_day
 from slotplan.operators.assign import uniform_day as _uniform_day
 from slotplan.operators.calendar import calendar_entries as _calendar_entries
@@ -34,6 +37,8 @@ from slotplan.sources.tables import read_incumbent_plan, read_offer_days, read_u
 
 # Default moment for the as-of replay: midway through the change feed's span.
 DEFAULT_AS_OF = "2026-11-16 00:00:00"
+# The Monday whose first moment the drop describes.
+FIRST_WEEK = date(2026, 11, 2)
 
 
 def raw_offer_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,6 +205,11 @@ def schedule_job_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.check_outputs(spark, path, jobs.run_schedule(spark, path, fresh_dir(spark, "schedule-job")))
 
 
+def fewest_visits_schedule(spark: SparkSession, tables_dir: str, max_load: int = 3) -> DataFrame:
+    """The schedule that visits every customer on as few weekdays as possible."""
+    return vi.fewest_visits_schedule(_elig(spark, tables_dir), max_load)
+
+
 def fitness_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer, heuristic fitness above the optimum."""
     e = _elig(spark, tables_dir)
@@ -362,6 +372,22 @@ def daily_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hi.daily_score(_elig(spark, tables_dir), _updates(spark, tables_dir))
 
 
+def one_offer_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The optimal schedule of current eligibility with each customer's product once, however it is spelt."""
+    return vi.one_offer_schedule(_elig(spark, tables_dir), _updates(spark, tables_dir))
+
+
+def weekly_visit_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every week's dated visit plan, from what was known on its Monday morning."""
+    out = fresh_dir(spark, "week-plans")
+    return jobs.run_week_plans(spark, _elig(spark, tables_dir), _updates(spark, tables_dir), out, FIRST_WEEK)
+
+
+def spoiled_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned offers that were no longer allowed on the day of the visit."""
+    return vi.spoiled_visits(weekly_visit_plans(spark, tables_dir), _updates(spark, tables_dir))
+
+
 def changed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose eligibility the feed altered."""
     return ch.changed_customers(_elig(spark, tables_dir), _updates(spark, tables_dir))

@@ -180,7 +180,7 @@ def lightest_placement(types: DataFrame) -> DataFrame:
 
 
 def hand_out(lines: DataFrame, ends: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """The columns of ``lines`` with fitness, day_id and n, the number of copies on that day.
+    """The columns of ``lines`` with those of ``ends`` but the numbers of rows, day_id, and n, the copies on that day.
 
     ``lines`` has customer_id, product, mask, prefer and copies, each product once in a type.
     """
@@ -211,4 +211,5 @@ def hand_out(lines: DataFrame, ends: DataFrame, rows_per_task: int = DEFAULT_ROW
             for i, (start, end) in enumerate(zip(starts, END_COLUMNS), start=1)
         ]
     )
-    return placed.select(*lines.columns, "fitness", F.inline(shares)).where("n > 0")
+    facts = [c for c in ends.columns if c not in TYPE + END_COLUMNS]
+    return placed.select(*lines.columns, *facts, F.inline(shares)).where("n > 0")
