@@ -9,6 +9,7 @@ words and repetitions do not. Strings on the allow-list are never reported as su
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +28,23 @@ CLASSES = (
     ("^[0-9A-Fa-f]+$", "0123456789abcdefABCDEF", 3.0),
     ("", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", 3.7),
 )
-#: Known harmless strings: without a digit or a letter, UUIDs, and words or numbers joined by signs.
-ALLOWED = (
-    r"^[^0-9]+$|^[^A-Za-z]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-    r"|^([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))*[/_=+-]*$"
-)
+#: Known harmless strings: without a digit or a letter, UUIDs, and words or numbers joined by signs. The last are told by
+#: what they lack, a sign at the start or a letter beside a digit: a pattern with repeated groups fails on long strings.
+ALLOWED = r"^[^0-9]+$|^[^A-Za-z]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+NOT_JOINED_WORDS = r"^[/_=+-]|[A-Za-z][0-9]|[0-9][A-Za-z]"
 #: A date, perhaps with a time, and a sign on either side. What stands before and after it is tested on its own.
 DATE = r"[/_=+-]?[0-9]{4}-[0-9]{2}-[0-9]{2}(?:T[0-9]{2}(?:-?[0-9]{2}){0,2}Z?)?[/_=+-]?"
 SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
+BLOCK_SPANS = 128
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _allowed(value: Column) -> Column:
+    return value.rlike(ALLOWED) | ~value.rlike(NOT_JOINED_WORDS)
 
 
 def _found(text: Column, pattern: str, rank: int, value_group: int = 0) -> Column:
@@ -43,6 +53,18 @@ def _found(text: Column, pattern: str, rank: int, value_group: int = 0) -> Colum
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
 
+    # Spans are listed in blocks, so that adding one never copies more than a block.
+    def in_blocks(parts: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_SPANS))
+
+        def add_block(state: Column, start: Column) -> Column:
+            begin = F.struct(state["at"].alias("at"), F.array().cast(SPAN).alias("spans"))
+            block = F.aggregate(F.slice(parts, start, BLOCK_SPANS), begin, add)
+            return _with(block, lambda b: F.struct(b["at"].alias("at"), F.concat(state["blocks"], F.array(b["spans"])).alias("blocks")))
+
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("blocks"))
+        return F.aggregate(starts, begin, add_block, lambda state: F.flatten(state["blocks"]))
+
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.char_length(part["gap"])
         end = start + F.coalesce(F.char_length(part["whole"]), F.lit(0))
@@ -50,9 +72,7 @@ def _found(text: Column, pattern: str, rank: int, value_group: int = 0) -> Colum
         spans = F.when(part["whole"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span)))
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    spans = F.aggregate(parts, begin, add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), _with(parts, in_blocks)).otherwise(F.array().cast(SPAN))
 
 
 def _entropy(value: Column, characters: str) -> Column:
@@ -60,7 +80,9 @@ def _entropy(value: Column, characters: str) -> Column:
     terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)])
     codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(characters), c))
     # Each character enters the window, after the one WINDOW places before it has left.
-    steps = F.flatten(F.transform(codes, lambda c, i: F.when(i >= WINDOW, F.array(-codes[i - WINDOW], c)).otherwise(F.array(c))))
+    entering = F.concat(codes, F.array_repeat(F.lit(0), WINDOW))
+    leaving = F.concat(F.array_repeat(F.lit(0), WINDOW), F.transform(codes, lambda c: -c))
+    steps = F.filter(F.flatten(F.zip_with(leaving, entering, lambda old, new: F.array(old, new))), lambda c: c != 0)
 
     def move(state: Column, step: Column) -> Column:
         code, change = F.abs(step), F.signum(step).cast("int")
@@ -93,10 +115,10 @@ def _scan(rows: DataFrame) -> DataFrame:
 
     def fresh(span: Column) -> Column:
         overlap = F.exists("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
-        return ~span["value"].rlike(ALLOWED) & ~overlap
+        return ~_allowed(span["value"]) & ~overlap
 
     def is_secret(part: Column) -> Column:
-        return (F.char_length(part) >= WINDOW) & ~part.rlike(ALLOWED) & _is_random(part)
+        return (F.char_length(part) >= WINDOW) & ~_allowed(part) & _is_random(part)
 
     more = F.filter(F.filter("candidates", fresh), lambda s: F.exists(F.split(s["value"], DATE), is_secret))
     return found.select("row", "text", F.array_sort(F.concat("base", more)).alias("secrets"))
