@@ -2,6 +2,10 @@
 
 ``run`` applies all stages to the documents of a folder of tables. Each stage's result is written to the shared
 folder and read again, so a lost executor never costs more than one stage.
+
+Documents with a null or empty text are harmless and like nothing else, so every stage keeps them. Rows are judged one by
+one, repeated ones too; of rows that share a doc_id, all stay or all go as near duplicates. Columns other than doc_id and
+text pass unchanged, but for n_chars, which follows the text.
 """
 
 from __future__ import annotations
