@@ -34,14 +34,17 @@ from slotplan.sources.sinks import fresh_dir
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-#: The sketch has SLICES * SLICE_SLOTS counters, whatever the size of the corpus.
-SLICES, SLICE_SLOTS = 64, 4096
-SLOT_SHIFT = 64 - 18
+#: The sketch has SLICES * SLICE_SLOTS counters, whatever the size of the corpus. Shingles that fall on one counter by
+#: chance hide how rare each of them is; the noise grows with the root of the corpus, a common passage's count in proportion.
+SLICES, SLICE_SLOTS = 64, 16_384
+SLOT_SHIFT = 64 - 20
 #: A shingle estimated to be in more documents than this is dealt out to several tasks.
 HOT_DOCUMENTS = 50_000
 #: Documents of a block and pairs of a task when candidates are compared.
 BLOCK_DOCUMENTS, TASK_PAIRS = 64, 2_000
 BITMAPS, BITMAP_BITS = 512, 32_768
+#: Tokens of a document that are remembered with each next one, to make a pair at its first common token only.
+TOKENS_BEFORE = 8
 #: Parity bits of a set, in columns of 64.
 SIGNATURE = [f"parity_{i}" for i in range(8)]
 ORDER_SEEDS = (0x2545F4914F6CDD1D, 0xD6E8FEB86659FD93)
@@ -150,7 +153,7 @@ def _profiles(docs: DataFrame, id_type: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids.slice(texts.first, size), *columns, *none], names)
         if ids is not None:
             none = [pa.nulls(SLICES, ids.type), *[pa.nulls(SLICES, pa.int64())] * (3 + len(SIGNATURE)), pa.nulls(SLICES, pa.binary())]
-            counts = pa.array([part.tobytes() for part in sketch.reshape(SLICES, -1)], pa.binary())
+            counts = pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True) for part in sketch.reshape(SLICES, -1)], pa.binary())
             yield pa.RecordBatch.from_arrays([*none, pa.array(range(SLICES), pa.int32()), counts], names)
 
     schema = f"doc_id {id_type}, n_shingles long, key_1 long, key_2 long, "
@@ -165,23 +168,23 @@ def _shingle_counts(profiles: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["slice"].to_pylist(), batch["counts"], strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
+                counts = pa.decompress(counts.as_buffer(), 4 * SLICE_SLOTS, "zstd")
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
         if sums:
-            values = [pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())]
+            totals = [np.minimum(s, np.iinfo(np.int32).max).astype(np.int32).tobytes() for s in sums.values()]
+            values = [pa.array(sums, pa.int32()), pa.array(totals, pa.binary())]
             yield pa.RecordBatch.from_arrays(values, ["slice", "counts"])
 
     parts = profiles.where("slice is not null").select("slice", "counts").repartition(SLICES, "slice")
-    total = np.zeros((SLICES, SLICE_SLOTS), np.int64)
+    total = np.zeros((SLICES, SLICE_SLOTS), np.int32)
     for row in parts.mapInArrow(add, "slice int, counts binary").collect():  # SLICES rows
-        total[row["slice"]] = np.frombuffer(row["counts"], np.int64)
+        total[row["slice"]] = np.frombuffer(row["counts"], np.int32)
     return total.ravel()
 
 
 def _prefix_tokens(docs: DataFrame, id_type: str, counts: np.ndarray) -> DataFrame:
     """(token, part, hot, doc_id): the first tokens of every document, rare shingles first."""
-    mean = counts.mean()
-    rank = np.minimum(counts, (1 << 24) - 1).astype(np.uint64)
-    parts = 1 + np.maximum(counts - mean - 6 * np.sqrt(mean), 0).astype(np.int64) // HOT_DOCUMENTS
+    by_chance = counts.mean() + 6 * np.sqrt(counts.mean())
 
     def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, seen = WordCoder(lower=True), set()
@@ -195,15 +198,16 @@ def _prefix_tokens(docs: DataFrame, id_type: str, counts: np.ndarray) -> DataFra
                     if n[i] and key not in seen:  # one of the copies that a task meets is enough
                         seen.add(key)
                         fresh[i] = True
-                slot = (codes >> np.uint64(SLOT_SHIFT)).astype(np.int64)
+                seen_in = counts[(codes >> np.uint64(SLOT_SHIFT)).astype(np.int64)]
+                rank = np.minimum(seen_in, (1 << 24) - 1).astype(np.uint64)
                 # Tokens that tie with the last one needed are all kept, so ties need no order.
-                keys = within_texts(text, (rank[slot] << np.uint64(40)) | (codes >> np.uint64(24)), size)
+                keys = within_texts(text, (rank << np.uint64(40)) | (codes >> np.uint64(24)), size)
                 order = np.argsort(keys)
                 last = (np.cumsum(n) - n + n * (100 - MIN_PERCENT) // 100)[text]
                 first = fresh[text]
                 first[first] = keys[order[first]] <= keys[order[last[first]]]
                 text, order = text[first], order[first]
-                part = parts[slot[order]]
+                part = 1 + np.maximum(seen_in[order] - by_chance, 0).astype(np.int64) // HOT_DOCUMENTS
                 columns = [
                     pa.array(codes[order].view(np.int64)),
                     pa.array(mix(text.astype(np.uint64) + codes[order]) % part.astype(np.uint64), pa.int32()),
@@ -258,18 +262,26 @@ def _across_groups(placed: DataFrame) -> DataFrame:
 
     ``placed`` has token, node, component and set_node. A document first meets each other group of its token
     as a whole: by its range of sizes and, for a group of one, its signature.
+
+    Long documents that are alike, but not enough, share thousands of tokens. Such a pair is made at the first of
+    them. At any later one, both documents nearly always have a common token among the last few before it.
     """
+    last_few = Window.partitionBy("node").orderBy("token").rowsBetween(-TOKENS_BEFORE, -1)
+    placed = placed.withColumn("set_node", F.struct("set_node.*", F.collect_list("token").over(last_few).alias("before")))
+    first_common = lambda x, y: ~F.arrays_overlap(x["before"], y["before"])
     sizes = F.col("set_node.n_shingles")
     groups = placed.groupBy(F.col("token").alias("t"), F.col("component").alias("other")).agg(
         F.min(sizes).alias("least"), F.max(sizes).alias("most"), F.count("*").alias("members"), F.min("set_node").alias("set_other")
     )
     size = F.col("set_node.n_shingles")
     near = (100 * F.col("most") >= MIN_PERCENT * size) & (MIN_PERCENT * F.col("least") <= 100 * size)
-    near &= (F.col("members") > 1) | _may_link(F.col("set_node"), F.col("set_other"))
+    alone = _may_link(F.col("set_node"), F.col("set_other")) & first_common(F.col("set_node"), F.col("set_other"))
+    near &= (F.col("members") > 1) | alone
     met = placed.join(groups, (F.col("token") == F.col("t")) & (F.col("other") > F.col("component")) & near)
     met = met.select("t", "other", F.col("node").alias("x"), F.col("set_node").alias("set_x"))
     same = (F.col("t") == F.col("token")) & (F.col("other") == F.col("component"))
-    pairs = met.join(placed, same & _may_link(F.col("set_x"), F.col("set_node")))
+    both = _may_link(F.col("set_x"), F.col("set_node")) & first_common(F.col("set_x"), F.col("set_node"))
+    pairs = met.join(placed, same & both)
     pairs = pairs.select("token", F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
     return pairs.groupBy("a", "b").agg(F.min("token").alias("home"))
 
