@@ -65,6 +65,7 @@ class Matcher:
 
     def __init__(self, stems: dict[str, float]) -> None:
         self.stems = stems
+        self.longest = max(map(len, stems), default=0)
         insults = [re.escape(s.removesuffix("$")) + (r"\b" if s.endswith("$") else r"\w*") for s in sorted(stems)]
         kinds = ["|".join(insults) or r"(?!)"]
         kinds += [r"(?:%s)\b" % "|".join(words) for words in (THREATS, TARGETS, NEGATIONS, REPORTS)]
@@ -78,7 +79,7 @@ class Matcher:
 
     def arc(self, word: str) -> float:
         """Weight of the insult arc that reads ``word``."""
-        known = [self.stems.get(word + "$", 0.0), *(self.stems.get(word[:n], 0.0) for n in range(1, len(word) + 1))]
+        known = [self.stems.get(word + "$", 0.0), *(self.stems.get(word[:n], 0.0) for n in range(1, min(len(word), self.longest) + 1))]
         return max(known)
 
     def features(self, text: str) -> np.ndarray:
