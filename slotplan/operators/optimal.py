@@ -4,8 +4,8 @@
 described by at most 63 *types* (a 6-bit day mask and a row count). By Hall's theorem a schedule
 with busiest day at most f exists exactly when, for every non-empty day set X, the rows whose
 valid days all lie in X fit: N_X <= f * |X|. The optimum is therefore
-max over X of ceil(N_X / |X|). This is computed with three group-bys: rows to types, types to
-their supersets X, and X to the maximum.
+max over X of ceil(N_X / |X|). Rows are counted by type, and each customer's types, a short list, give
+all N_X at once, so nothing is multiplied by the number of sets.
 
 **Optimal schedule.** ``placement`` finds how many rows of each type go to each day and hands the
 rows out.
@@ -31,16 +31,13 @@ def day_types(elig: DataFrame) -> DataFrame:
 
 def optimal_fitness_from_types(types: DataFrame) -> DataFrame:
     """Hall bound per customer from its day types: customer_id, optimal_fitness."""
-    supersets = F.filter(
-        F.sequence(F.lit(1), F.lit(ALL_DAYS_MASK)), lambda x: (x.bitwiseAND(F.col("mask"))) == F.col("mask")
-    )
-    per_set = (
-        types.select("customer_id", F.explode(supersets).alias("x"), "n")
-        .groupBy("customer_id", "x")
-        .agg(F.sum("n").alias("n_x"))
-    )
-    need = F.expr("(n_x + bit_count(x) - 1) div bit_count(x)")
-    return per_set.groupBy("customer_id").agg(F.max(need).cast("int").alias("optimal_fitness"))
+    # At most 63 entries for each customer.
+    per_customer = types.groupBy("customer_id").agg(F.collect_list(F.struct("mask", "n")).alias("types"))
+    need = F.expr(f"""
+        array_max(transform(sequence(1, {ALL_DAYS_MASK}), x ->
+            (aggregate(types, 0L, (n_x, t) -> n_x + if((t.mask | x) = x, t.n, 0L)) + bit_count(x) - 1) div bit_count(x)))
+    """)
+    return per_customer.select("customer_id", need.cast("int").alias("optimal_fitness"))
 
 
 def optimal_fitness(elig: DataFrame) -> DataFrame:
