@@ -139,3 +139,10 @@ def test_calendar_numbers_a_large_customer_in_ranges(spark):
     for rows_per_task in (200, 1_000_000):
         found = calendar_entries(schedule, rows_per_task).collect()
         assert len(found) == len(rows) and set(map(tuple, found)) == want
+
+
+def test_the_schedule_is_built_once_and_days_are_not_multiplied(spark):
+    elig = spark.createDataFrame([(1, "a", 1, 0, 0, 0, 0, 1)], ELIG)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan(optimal_fitness(elig))
+    assert "MapInPandas" not in plan(schedule_check(elig, optimal_schedule(elig), optimal_fitness(elig)))
