@@ -137,7 +137,11 @@ def mark_rows(
     Filtering on ``_marked`` gives a semi join, on its negation an anti join; either way a key
     with very many rows is spread over several tasks instead of one.
     """
-    flags = marked.select(*keys).distinct().withColumn("_hit", F.lit(True))
-    facts = customer_line_counts(rows, keys).join(flags, keys, "left")
-    joined = attach_per_customer(rows, facts, rows_per_task, keys=keys)
+    both = rows.select(*keys, F.lit(1).alias("_n"), F.lit(False).alias("_hit")).unionByName(
+        marked.select(*keys, F.lit(0).alias("_n"), F.lit(True).alias("_hit"))
+    )
+    facts = both.groupBy(*keys).agg(F.sum("_n").alias("n_lines"), F.max("_hit").alias("_hit"))
+    # Rows of other keys are not marked and need no partner; large ones are kept so that their rows are spread.
+    facts = facts.where((F.col("n_lines") > 0) & (F.col("_hit") | _is_hot(rows_per_task)))
+    joined = attach_per_customer(rows, facts, rows_per_task, how="left", keys=keys)
     return joined.select(*rows.columns, F.coalesce(F.col("_hit"), F.lit(False)).alias("_marked"))

@@ -9,7 +9,7 @@ from slotplan.operators import compare as cmp
 from slotplan.operators import eligibility as el
 from slotplan.operators import profile as pf
 from slotplan.plans.schedule import build_schedule
-from slotplan.plans.skew import attach_per_customer
+from slotplan.plans.skew import attach_per_customer, mark_rows
 
 # The largest account of the test tables (a chain with its own item codes).
 CHAIN = 4000000007
@@ -94,3 +94,13 @@ def test_large_group_of_copies_is_spread_and_merged_alike(spark):
     split = Counter(ch.merge_eligibility(elig, updates, rows_per_task=50).collect())
     plain = Counter(ch.merge_eligibility(elig, updates).collect())
     assert split == plain and sum(split.values()) == 429
+
+
+def test_marking_moves_no_facts_of_rows_without_a_partner(spark):
+    rows = spark.createDataFrame([(i, "a") for i in range(20)] + [(1, "a"), (None, "a")], "customer_id long, product string")
+    marked = spark.createDataFrame([(1,), (1,), (50,), (None,)], "customer_id long")
+    for limit in (1, 100):
+        found = mark_rows(rows, marked, ["customer_id"], limit)
+        assert sorted(r.customer_id for r in found.where("_marked").collect()) == [1, 1] and found.count() == 22
+    joins = found._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+    assert joins == 2  # one for large keys, one for the others
