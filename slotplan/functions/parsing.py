@@ -22,10 +22,10 @@ def parse_customer_id(text: Column) -> Column:
     and values beyond the 64-bit range give NULL.
     """
     t = F.trim(text)
-    # Only a sign may remain once the digits are removed; the cast then checks the sign's
-    # position and the 64-bit range. Equivalent to CUSTOMER_ID_PATTERN, without a regex.
-    only_sign = F.translate(t, "0123456789", "").isin("", "+", "-")
-    return F.when(only_sign, t.try_cast("bigint"))
+    # The cast checks digits, sign and range, but also ignores tabs and other control characters at both
+    # ends. So the text must begin with a sign or digit (by its first byte) and end with a digit.
+    bare = (t >= "+") & (t < ":") & F.substring(t, -1, 1).between("0", "9")
+    return F.when(bare, t.try_cast("bigint"))
 
 
 def product_present(text: Column) -> Column:

@@ -69,3 +69,10 @@ def test_day_recognition(spark):
     df = spark.createDataFrame([(t,) for t, _ in texts], "t string")
     got = [r.v for r in df.select(recognized_day(F.col("t")).alias("v")).collect()]
     assert got == [v for _, v in texts]
+
+
+def test_customer_ids_allow_spaces_around_but_no_other_characters(spark):
+    good = {" 12 ": 12, "+007": 7, "-5": -5, "9223372036854775807": 2**63 - 1}
+    bad = ["", " ", "+", "-", "1-", "+-1", "1 2", "1.0", "1e3", "1L", "9223372036854775808", "\u0661", *[t for c in "\t\n\r\x00\x1f\x7f" for t in (c + "1", "1" + c)]]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").select("t", parse_customer_id(F.col("t")))
+    assert dict(map(tuple, rows.collect())) == good | dict.fromkeys(bad)
