@@ -18,7 +18,7 @@ from slotplan.functions.days import DAY_COLUMNS, flag_sum
 from slotplan.operators.changes import PAIR
 from slotplan.operators.eligibility import ELIGIBILITY_COLUMNS
 from slotplan.plans.schedule import fitness_of
-from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, attach_per_customer, customer_line_counts
+from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, attach_known, attach_per_customer, customer_line_counts
 
 BEFORE_ALL = -(1 << 31)  # day number of the state that the drop describes
 
@@ -56,8 +56,7 @@ def eligibility_history(elig: DataFrame, updates: DataFrame, rows_per_task: int
         *PAIR, *flags, F.col("changed_at").alias("valid_from"), F.col("until").alias("valid_to")
     )
     first = updates.groupBy(*PAIR).agg(F.min("changed_at").alias("valid_to"))
-    facts = customer_line_counts(elig, PAIR).join(first, PAIR, "left")
-    dropped = attach_per_customer(elig, facts, rows_per_task, keys=PAIR)
+    dropped = attach_known(elig, first, "valid_to", PAIR, rows_per_task)
     dropped = dropped.select(*ELIGIBILITY_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to")
     return dropped.unionByName(upserts.where(flag_sum() > 0))
 
