@@ -4,8 +4,8 @@
 described by at most 63 *types* (a 6-bit day mask and a row count). By Hall's theorem a schedule
 with busiest day at most f exists exactly when, for every non-empty day set X, the rows whose
 valid days all lie in X fit: N_X <= f * |X|. The optimum is therefore
-max over X of ceil(N_X / |X|). Rows are counted by type, and each customer's types, a short list, give
-all N_X at once, so nothing is multiplied by the number of sets.
+max over X of ceil(N_X / |X|). One pass over a customer's rows counts all 63 N_X, so nothing is multiplied
+by the number of sets.
 
 **Optimal schedule.** ``placement`` finds how many rows of each type go to each day and hands the
 rows out.
@@ -24,25 +24,15 @@ ALL_DAYS_MASK = 63
 COPIES_AT_ONCE = 10_000
 
 
-def day_types(elig: DataFrame) -> DataFrame:
-    """Per customer and day mask: the number of rows with exactly those valid days."""
-    return elig.groupBy("customer_id", day_mask().alias("mask")).agg(F.count(F.lit(1)).alias("n"))
-
-
-def optimal_fitness_from_types(types: DataFrame) -> DataFrame:
-    """Hall bound per customer from its day types: customer_id, optimal_fitness."""
-    # At most 63 entries for each customer.
-    per_customer = types.groupBy("customer_id").agg(F.collect_list(F.struct("mask", "n")).alias("types"))
-    need = F.expr(f"""
-        array_max(transform(sequence(1, {ALL_DAYS_MASK}), x ->
-            (aggregate(types, 0L, (n_x, t) -> n_x + if((t.mask | x) = x, t.n, 0L)) + bit_count(x) - 1) div bit_count(x)))
-    """)
-    return per_customer.select("customer_id", need.cast("int").alias("optimal_fitness"))
-
-
 def optimal_fitness(elig: DataFrame) -> DataFrame:
-    """Lowest reachable busiest-day load per customer."""
-    return optimal_fitness_from_types(day_types(elig))
+    """Lowest reachable busiest-day load per customer (the Hall bound)."""
+    # A customer's lines are brought together first, split where they are too many for one task. So a task counts few
+    # customers, however the lines are ordered and however many it reads.
+    lines = elig.select("customer_id", day_mask().alias("mask")).hint("rebalance", "customer_id")
+    sets = range(1, ALL_DAYS_MASK + 1)
+    counts = lines.groupBy("customer_id").agg(*[F.count_if(F.col("mask").bitwiseOR(x) == x).alias(f"n_{x}") for x in sets])
+    need = [F.expr(f"(n_{x} + {x.bit_count() - 1}) div {x.bit_count()}") for x in sets]
+    return counts.select("customer_id", F.greatest(*need).cast("int").alias("optimal_fitness"))
 
 
 def schedule_rows(placed: DataFrame, *more: str) -> DataFrame:

@@ -3,6 +3,23 @@
 import pyarrow as pa
 
 from slotplan.llm.words import text_slices
+from slotplan.operators import eligibility as el
+from slotplan.operators import optimal as opt
+from tests.conftest import raw_frame
+
+
+def lowest_aggregates(df):
+    """The lines below each aggregate of the plan that has no other aggregate below it."""
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    starts = [i for i, line in enumerate(lines) if "Aggregate [" in line]
+    return [lines[i + 1 : j] for i, j in zip(starts, [*starts[1:], len(lines)], strict=True)]
+
+
+def test_lines_are_brought_together_before_optimal_fitness_counts_them(spark):
+    lines = [("1", f"p{i}", "1", "1", "0", "0", "0", "0") for i in range(5)] + [("1", "q", "0", "0", "1", "0", "0", "0")] * 4
+    found = opt.optimal_fitness(el.eligibility(raw_frame(spark, lines + [("2", "p", "1", "1", "1", "1", "1", "1")])))
+    assert {r.customer_id: r.optimal_fitness for r in found.collect()} == {1: 4, 2: 1}
+    assert "RebalancePartitions" in "".join(lowest_aggregates(found)[-1])
 
 
 def test_texts_are_handled_in_small_slices():
