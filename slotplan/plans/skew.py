@@ -30,6 +30,8 @@ from slotplan.functions.days import DAY_COLUMNS
 
 # Lines one task should take for a single customer before that customer is split.
 DEFAULT_ROWS_PER_TASK = 1_000_000
+# Keys are counted in so many slots where counting each would take too long; fewer than MOST_LARGE of them can be large.
+SLOTS, MOST_LARGE = 65_536, 1_024
 KEY = "_part"
 _SPLIT = "_n_split"
 
@@ -129,21 +131,39 @@ def hot_lines(rows: DataFrame, facts: DataFrame, rows_per_task: int = DEFAULT_RO
     return rows.join(F.broadcast(facts.where(_is_hot(rows_per_task))), "customer_id")
 
 
+def _large_slots(rows: DataFrame, slot: Column, rows_per_task: int) -> Column:
+    """A map from the slots of keys that hold too many rows for one task to the number of parts they need.
+
+    The counts take the same small space however many keys there are. A slot also counts as large only beyond a share of
+    all rows, so fewer than MOST_LARGE are.
+    """
+    counts = rows.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("n_lines"))
+    every = counts.agg(F.sum("n_lines").alias("total"), F.collect_list(F.struct("slot", "n_lines")).alias("slots"))
+    limit = F.greatest(F.lit(rows_per_task), F.col("total") / MOST_LARGE)
+    large = F.filter("slots", lambda s: s["n_lines"] > limit)
+    parts = F.transform(large, lambda s: F.struct(s["slot"], F.ceil(s["n_lines"] / F.lit(rows_per_task)).cast("int")))
+    return every.select(F.map_from_entries(parts)).scalar()
+
+
 def attach_known(
     rows: DataFrame, known: DataFrame, fact: str, keys: list[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK
 ) -> DataFrame:
     """Rows plus the column ``fact`` of their key in ``known``, null for keys without one (a balanced left join).
 
-    ``known`` may repeat a key; its largest value counts. Made for facts that few keys have: no other keys are joined.
+    ``known`` may repeat a key; its largest value counts. Made for facts that few keys have: rows are not grouped by key.
+    Keys are counted by slot instead, and those of a large slot are joined like hot customers.
     """
-    kind = known.schema[fact].dataType
-    both = rows.select(*keys, F.lit(1).alias("_n"), F.lit(None).cast(kind).alias(fact)).unionByName(
-        known.select(*keys, F.lit(0).alias("_n"), fact)
+    _check(rows_per_task)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
+    split = F.try_element_at(_large_slots(rows, slot, rows_per_task), slot)
+    facts = known.groupBy(*keys).agg(F.max(fact).alias("_fact")).where(F.col("_fact").isNotNull()).withColumn(_SPLIT, split)
+    hot = facts.where(F.col(_SPLIT).isNotNull()).select(*keys, F.col("_fact").alias("_h_fact"))
+    cold = facts.where(F.col(_SPLIT).isNull()).select(
+        *keys, _part(F.col(_SPLIT), F.lit(0)).alias(KEY), F.col("_fact").alias("_c_fact")
     )
-    facts = both.groupBy(*keys).agg(F.sum("_n").alias("n_lines"), F.max(fact).alias(fact))
-    # Rows of other keys need no partner; large ones are kept so that their rows are spread.
-    facts = facts.where((F.col("n_lines") > 0) & (F.col(fact).isNotNull() | _is_hot(rows_per_task)))
-    return attach_per_customer(rows, facts, rows_per_task, how="left", keys=keys).select(*rows.columns, fact)
+    keyed = rows.withColumn(_SPLIT, split).join(F.broadcast(hot), keys, "left").withColumn(KEY, _line_part(rows))
+    joined = keyed.join(cold.hint("shuffle_merge"), [*keys, KEY], "left")
+    return joined.select(*[c for c in rows.columns if c != fact], F.coalesce("_h_fact", "_c_fact").alias(fact))
 
 
 def mark_rows(

@@ -1,10 +1,13 @@
 """Tasks hold little, however many lines they read, and the results stay whole."""
 
+from collections import Counter
+
 import pyarrow as pa
 
 from slotplan.llm.words import text_slices
 from slotplan.operators import eligibility as el
 from slotplan.operators import optimal as opt
+from slotplan.plans.skew import attach_known
 from tests.conftest import raw_frame
 
 
@@ -22,6 +25,18 @@ def test_lines_are_brought_together_before_optimal_fitness_counts_them(spark):
     assert "RebalancePartitions" in "".join(lowest_aggregates(found)[-1])
 
 
+def test_known_facts_are_attached_without_grouping_the_rows_by_key(spark):
+    keys = [(i % 40, "a") for i in range(80)] + [(7, "b")] * 300 + [(8, "b")] * 300 + [(None, "a")]
+    rows = spark.createDataFrame(keys, "customer_id long, product string").repartition(4)
+    known = spark.createDataFrame([(7, "b", 1), (7, "b", 3), (5, "a", 2), (6, "a", None), (99, "a", 4)], "customer_id long, product string, fact int")
+    expected = Counter((*key, {(7, "b"): 3, (5, "a"): 2}.get(key)) for key in keys)
+    for rows_per_task in (1, 50, 1_000):
+        found = attach_known(rows, known, "fact", ["customer_id", "product"], rows_per_task)
+        assert Counter(tuple(r) for r in found.collect()) == expected
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "Union" not in plan and plan.count("Aggregate [customer_id") == plan.count("Join ")
+
+
 def test_texts_are_handled_in_small_slices():
     texts = pa.array(["word " * 1_000] * 2_000)
     slices = list(text_slices(texts))
