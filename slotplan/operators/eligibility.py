@@ -86,7 +86,7 @@ def quality_summary(raw: DataFrame) -> DataFrame:
     Measures: lines, kept, the three quarantine reasons, odd_flag_text (a flag other than exactly
     '0' or '1'), repeated_line (lines minus distinct lines) and repeated_pair (kept rows whose
     customer and product occur on another kept row). Line-level measures are one aggregation; the
-    two repeat measures each add one partially-aggregated shuffle.
+    two repeat measures each shuffle the lines.
     """
     checked = _checked(raw)
     reason = (
@@ -103,14 +103,22 @@ def quality_summary(raw: DataFrame) -> DataFrame:
         *[F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REASONS],
         F.count_if(F.col("odd")).alias("odd_flag_text"),
     )
+    # Nearly all lines differ, so they are brought together before they are counted: a task that counted what it reads
+    # would hold all of it. The flags, six texts, become one of six digits, unless any is odd.
+    line = ["customer_id", "product", "plain_flags", "odd_flags"]
+    flags = [F.when(~odd, F.concat(*DAY_COLUMNS)).alias(line[2]), F.when(odd, F.struct(*DAY_COLUMNS)).alias(line[3])]
     # Lines minus distinct lines = sum over groups of identical lines of (copies - 1).
     repeated_lines = (
-        raw.groupBy(*OFFER_DAY_COLUMNS)
+        raw.select("customer_id", "product", *flags)
+        .hint("rebalance", *line)
+        .groupBy(*line)
         .count()
         .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_line"))
     )
     repeated_pairs = (
         eligibility(raw)
+        .select("customer_id", "product")
+        .hint("rebalance", "customer_id", "product")
         .groupBy("customer_id", "product")
         .count()
         .agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("repeated_pair"))

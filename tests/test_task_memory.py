@@ -25,6 +25,15 @@ def test_lines_are_brought_together_before_optimal_fitness_counts_them(spark):
     assert "RebalancePartitions" in "".join(lowest_aggregates(found)[-1])
 
 
+def test_lines_are_brought_together_before_repeats_are_counted(spark):
+    plain, odd = ("1", "a", "1", "0", "0", "0", "0", "0"), ("1", "a", "1", None, "0", "0", "0", " 0")
+    others = [("1", "a", "1", "0", None, "0", "0", " 0"), ("1", None, "10", "", "0", "0", "0", "0"), ("1", None, "1", "0", "0", "0", "0", "0")]
+    found = el.quality_summary(raw_frame(spark, [plain] * 3 + [odd] * 2 + others))
+    counts = {r.measure: r.rows for r in found.collect()}
+    assert (counts["lines"], counts["repeated_line"], counts["repeated_pair"]) == (8, 3, 6)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RebalancePartitions") == 2
+
+
 def test_known_facts_are_attached_without_grouping_the_rows_by_key(spark):
     keys = [(i % 40, "a") for i in range(80)] + [(7, "b")] * 300 + [(8, "b")] * 300 + [(None, "a")]
     rows = spark.createDataFrame(keys, "customer_id long, product string").repartition(4)
