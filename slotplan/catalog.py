@@ -32,7 +32,7 @@ from slotplan.operators.violations import schedule_violations as _schedule_viola
 from slotplan.plans import jobs
 from slotplan.plans import schedule as sc
 from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, split_report
-from slotplan.sources.sinks import fresh_dir
+from slotplan.sources.sinks import fresh_dir, stored
 from slotplan.sources.tables import read_incumbent_plan, read_offer_days, read_updates, table_path
 
 # Default moment for the as-of replay: midway through the change feed's span.
@@ -407,9 +407,9 @@ def schedule_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fitness_change_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per changed customer, fitness before and after the feed."""
-    e = _elig(spark, tables_dir)
     u = _updates(spark, tables_dir)
-    changed = ch.changed_customers(e, u).select("customer_id")
+    e = stored(ch.with_feed_marked(_elig(spark, tables_dir), u), "marked-lines")
+    changed = ch.changed_customers(e, u).select("customer_id").distinct()  # spares the row counts
     before = sc.fitness_of(e).select("customer_id", F.col("fitness").alias("fitness_before"))
     after = sc.fitness_of(ch.merge_eligibility(e, u)).select("customer_id", F.col("fitness").alias("fitness_after"))
     j = changed.join(before, "customer_id", "left").join(after, "customer_id", "left")

@@ -31,6 +31,7 @@ UPDATE_COLUMNS = [
     "change_id", "customer_id", "product", "op", *DAY_COLUMNS, "changed_at", "received_at",
 ]
 PAIR = ["customer_id", "product"]
+IN_FEED = "in_feed"
 
 
 def distinct_changes(updates: DataFrame) -> DataFrame:
@@ -62,16 +63,26 @@ def upsert_rows(last: DataFrame) -> DataFrame:
     return rows.where(flag_sum() > 0)
 
 
+def with_feed_marked(elig: DataFrame, updates: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Eligibility rows with ``in_feed``: does the feed have a change for their pair?
+
+    Operators that get these rows as ``elig``, with the same whole feed, don't match the two again. So where several of
+    them follow, the rows are stored once.
+    """
+    from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, mark_rows
+
+    marked = mark_rows(elig.select(*ELIGIBILITY_COLUMNS), updates, PAIR, rows_per_task or DEFAULT_ROWS_PER_TASK)
+    return marked.withColumnRenamed("_marked", IN_FEED)
+
+
 def _rows_by_change(elig: DataFrame, last: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Eligibility rows with a ``_changed`` flag: does the feed have a change for their pair?
 
     A balanced join (``plans.skew.mark_rows``): a pair with very many identical lines is spread
     over several tasks rather than sent to one.
     """
-    from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, mark_rows
-
-    marked = mark_rows(elig, last, PAIR, rows_per_task or DEFAULT_ROWS_PER_TASK)
-    return marked.select(*ELIGIBILITY_COLUMNS, F.col("_marked").alias("_changed"))
+    marked = elig if IN_FEED in elig.columns else with_feed_marked(elig, last, rows_per_task)
+    return marked.select(*ELIGIBILITY_COLUMNS, F.col(IN_FEED).alias("_changed"))
 
 
 def apply_changes(elig: DataFrame, last: DataFrame, rows_per_task: int | None = None) -> DataFrame:
@@ -84,6 +95,8 @@ def merge_eligibility(
     elig: DataFrame, updates: DataFrame, as_of=None, rows_per_task: int | None = None
 ) -> DataFrame:
     """Eligibility brought up to date by the feed (optionally only changes up to ``as_of``)."""
+    if as_of is not None:  # marks of the whole feed don't hold for a part of it
+        elig = elig.select(*ELIGIBILITY_COLUMNS)
     return apply_changes(elig, latest_changes(updates, as_of), rows_per_task)
 
 

@@ -63,3 +63,17 @@ def test_out_of_order_and_latest(spark, generated):
     assert got == brute_out_of_order(rows)
     latest = {(r.customer_id, r.product): r.change_id for r in ch.latest_changes(feed).collect()}
     assert latest == {k: v[0] for k, v in brute_latest(rows).items()}
+
+
+def test_marked_rows_are_not_matched_with_the_feed_again(spark):
+    elig = spark.createDataFrame(
+        [(1, "a", 1, 0, 0, 0, 0, 0)] * 2 + [(1, "b", 1, 1, 0, 0, 0, 0), (2, "a", 0, 0, 1, 0, 0, 0)],
+        "customer_id long, product string, monday int, tuesday int, wednesday int, thursday int, friday int, saturday int",
+    )
+    feed = [(1, 1, "a", "upsert", 0, 1, 0, 0, 0, 0, START, START), (2, 2, "c", "delete", *[None] * 6, START, START)]
+    updates = spark.createDataFrame(feed, SCHEMA)
+    marked = ch.with_feed_marked(elig, updates)
+    stored = spark.createDataFrame(marked.collect(), marked.schema)
+    for operator in (ch.merge_eligibility, ch.changed_customers, ch.eligibility_diff):
+        assert sorted(operator(stored, updates).collect()) == sorted(operator(elig, updates).collect())
+    assert "Join" not in ch.merge_eligibility(stored, updates)._jdf.queryExecution().optimizedPlan().toString()
