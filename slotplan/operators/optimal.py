@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotplan.functions.days import day_mask, day_name
-from slotplan.operators.placement import hand_out, lightest_placement, row_types
+from slotplan.operators.placement import hand_out_lightest
 from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK
 
 ALL_DAYS_MASK = 63
@@ -58,7 +58,7 @@ def counted_lines(elig: DataFrame) -> DataFrame:
 def optimal_schedule(elig: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """A schedule reaching every customer's optimal fitness: CustomerId, product, day, fitness."""
     lines = counted_lines(elig)
-    return schedule_rows(hand_out(lines, lightest_placement(row_types(lines)), rows_per_task))
+    return schedule_rows(hand_out_lightest(lines, rows_per_task))
 
 
 # ---------------------------------------------------------------------------------------------

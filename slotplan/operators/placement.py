@@ -6,8 +6,9 @@ day it doesn't prefer costs one. The flow has a handful of numbers for each cust
 solves it for thousands of customers together: first rows go straight to free preferred days, then every customer that
 has rows left takes its cheapest chain of moves, all at the same time, until none has any.
 
-Rows are then numbered within their type and handed out day by day. Large types are numbered in ranges of a hash, so no
-task has to rank a very large customer's rows alone.
+Rows are then numbered within their type and handed out day by day. An ordinary customer's rows meet in one task, which
+places and hands them out at once. Large types are numbered in ranges of a hash, so no task has to rank a very large
+customer's rows alone.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK
+from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, in_large_slot
+from slotplan.sources.sinks import stored
 
 TYPE = ["customer_id", "mask", "prefer"]
 END_COLUMNS = [f"end{i}" for i in range(1, 7)]
@@ -31,6 +33,8 @@ N_DAYS = 6
 N_SETS = 1 << N_DAYS
 SET_SIZES = np.array([bin(x).count("1") for x in range(N_SETS)])
 FAR = 1 << 20  # more than any chain of moves costs
+# Customers are solved together in frames of about so many rows, and handed out in one task up to so many lines.
+ROWS_AT_ONCE, WHOLE_CUSTOMER = 50_000, 200_000
 
 
 def day_bits(masks: np.ndarray) -> np.ndarray:
@@ -153,17 +157,20 @@ def by_whole_customers(
     batches: Iterator[pd.DataFrame], solve: Callable[[pd.DataFrame], pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
     """Apply ``solve`` to batches sorted by customer, cut so that no customer is split."""
-    carry = None
+    held: list[pd.DataFrame] = []
     for batch in batches:
-        frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
-        if frame.empty:
+        if batch.empty:
             continue
-        last = frame["customer_id"] == frame["customer_id"].iloc[-1]
-        done, carry = frame[~last], frame[last]
-        if not done.empty:
-            yield solve(done)
-    if carry is not None and not carry.empty:
-        yield solve(carry)
+        held.append(batch)
+        last = batch["customer_id"].iloc[-1]
+        if sum(map(len, held)) < ROWS_AT_ONCE or held[0]["customer_id"].iloc[0] == last:
+            continue
+        frame = pd.concat(held, ignore_index=True)
+        begun = frame["customer_id"] == last
+        yield solve(frame[~begun])
+        held = [frame[begun]]
+    if held:
+        yield solve(pd.concat(held, ignore_index=True))
 
 
 def row_types(lines: DataFrame) -> DataFrame:
@@ -179,6 +186,44 @@ def lightest_placement(types: DataFrame) -> DataFrame:
     return staged.mapInPandas(lambda batches: by_whole_customers(batches, _place_lightest), ENDS_SCHEMA)
 
 
+def _rank_hash() -> Column:
+    """Products of a type are ranked by this hash, and by their text where it is equal."""
+    return F.shiftrightunsigned(F.xxhash64("product"), 33)
+
+
+def _place_and_hand_out(frame: pd.DataFrame) -> pd.DataFrame:
+    """Whole customers' lines, sorted by type and rank, as ``hand_out`` returns them."""
+    keys, copies = frame[TYPE].to_numpy(), frame["copies"].to_numpy()
+    first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
+    ends = _place_lightest(frame.iloc[first][TYPE].assign(n=np.add.reduceat(copies, first)))
+    of = np.repeat(np.arange(len(first)), np.diff([*first, len(frame)]))
+    last = np.cumsum(copies)
+    last -= (last[first] - copies[first])[of]
+    until = ends[END_COLUMNS].to_numpy()
+    since = np.concatenate([np.zeros((len(until), 1), until.dtype), until[:, :-1]], axis=1)
+    n = np.minimum(last[:, None], until[of]) - np.maximum((last - copies)[:, None], since[of])
+    row, day = np.nonzero(n > 0)
+    out = frame.drop(columns="_hash").iloc[row]
+    return out.assign(fitness=ends["fitness"].to_numpy()[of[row]], day_id=day + 1, n=n[row, day])
+
+
+def hand_out_lightest(lines: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """``lines`` handed out by their lightest placement, as ``hand_out`` does it. Needs ``spark.checkpoint.dir``.
+
+    The lines are computed once and stored. Those of an ordinary customer then move once.
+    """
+    lines = stored(lines.where(F.col("customer_id").isNotNull()), "lines-to-place")
+    large = in_large_slot(lines, ["customer_id"], min(rows_per_task, WHOLE_CUSTOMER))
+    spread = lines.where(large)
+    spread = hand_out(spread, lightest_placement(row_types(spread)), rows_per_task)
+    whole = lines.where(~large).withColumn("_hash", _rank_hash()).repartition("customer_id")
+    kinds = {field.name: field.dataType.simpleString() for field in spread.schema}
+    placed = whole.sortWithinPartitions(*TYPE, "_hash", "product").mapInPandas(
+        lambda batches: by_whole_customers(batches, _place_and_hand_out), ", ".join(f"{c} {kind}" for c, kind in kinds.items())
+    )
+    return placed.unionByName(spread)
+
+
 def hand_out(lines: DataFrame, ends: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """The columns of ``lines`` with those of ``ends`` but the numbers of rows, day_id, and n, the copies on that day.
 
@@ -189,7 +234,7 @@ def hand_out(lines: DataFrame, ends: DataFrame, rows_per_task: int = DEFAULT_ROW
     big = ends.where(F.col("end6") > rows_per_task).select(
         *TYPE, F.ceil(F.col("end6") / F.lit(rows_per_task)).cast("int").alias("_nb")
     )
-    ranked = lines.withColumn("_hash", F.shiftrightunsigned(F.xxhash64("product"), 33))
+    ranked = lines.withColumn("_hash", _rank_hash())
     ranked = ranked.join(F.broadcast(big), TYPE, "left").withColumn(
         "_bucket", F.shiftright(F.col("_hash") * F.coalesce(F.col("_nb"), F.lit(1)), 31)
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slotplan.functions.days import day_id_of_name, day_mask
 from slotplan.operators.changes import PAIR
 from slotplan.operators.optimal import schedule_rows
-from slotplan.operators.placement import hand_out, lightest_placement, row_types
+from slotplan.operators.placement import hand_out_lightest
 from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK
 
 
@@ -48,7 +48,7 @@ def repair_plan(elig: DataFrame, plan: DataFrame, rows_per_task: int = DEFAULT_R
         F.lit(1).cast("long").alias("copies"),
         change.alias("change"),
     )
-    return schedule_rows(hand_out(lines, lightest_placement(row_types(lines)), rows_per_task), "change")
+    return schedule_rows(hand_out_lightest(lines, rows_per_task), "change")
 
 
 def least_change_schedule(elig: DataFrame, plan: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
@@ -62,6 +62,6 @@ def least_change_schedule(elig: DataFrame, plan: DataFrame, rows_per_task: int =
         F.col("valid").bitwiseAND(F.col("planned")).alias("prefer"),
         F.lit(1).cast("long").alias("copies"),
     )
-    placed = hand_out(lines, lightest_placement(row_types(lines)), rows_per_task)
+    placed = hand_out_lightest(lines, rows_per_task)
     kept = F.col("prefer").bitwiseAND(F.call_function("shiftleft", F.lit(1), F.col("day_id") - 1)) > 0
     return schedule_rows(placed.withColumn("kept", kept), "kept")

@@ -145,6 +145,12 @@ def _large_slots(rows: DataFrame, slot: Column, rows_per_task: int) -> Column:
     return every.select(F.map_from_entries(parts)).scalar()
 
 
+def in_large_slot(rows: DataFrame, keys: list[str], rows_per_task: int) -> Column:
+    """Whether a row's key may hold too many rows for one task: true for all keys that do, and for few others."""
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
+    return F.try_element_at(_large_slots(rows, slot, rows_per_task), slot).isNotNull()
+
+
 def attach_known(
     rows: DataFrame, known: DataFrame, fact: str, keys: list[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK
 ) -> DataFrame:

@@ -173,3 +173,18 @@ def test_batches_never_split_a_customer(elig):
     want = lightest_placement(row_types(counted_lines(elig))).select(*key, "fitness", "end6").toPandas()
     found = pd.concat(solved)[[*key, "fitness", "end6"]]
     assert sorted(map(tuple, found.to_numpy())) == sorted(map(tuple, want.to_numpy()))
+
+
+def test_lines_are_computed_once_and_customers_stay_whole(spark, elig, monkeypatch):
+    lines = counted_lines(elig)
+    kept = [*lines.columns, "fitness", "day_id", "n"]
+    want = placement.hand_out(lines, lightest_placement(row_types(lines))).select(*kept)
+    for rows_per_task in (1, 1_000_000):  # large customers' way and the ordinary one
+        found = placement.hand_out_lightest(lines, rows_per_task).select(*kept)
+        assert Counter(found.collect()) == Counter(want.collect())
+        assert "LogicalRDD" not in found._jdf.queryExecution().optimizedPlan().toString()  # only the stored lines are read
+    types = row_types(lines).toPandas().sort_values("customer_id", ignore_index=True)
+    monkeypatch.setattr(placement, "ROWS_AT_ONCE", 4)
+    frames = list(placement.by_whole_customers((types[i : i + 3] for i in range(0, len(types), 3)), lambda frame: frame))
+    assert len(frames) > 1 and sum(frame["customer_id"].nunique() for frame in frames) == types["customer_id"].nunique()
+    assert sum(map(len, frames)) == len(types)
