@@ -188,3 +188,8 @@ def test_lines_are_computed_once_and_customers_stay_whole(spark, elig, monkeypat
     frames = list(placement.by_whole_customers((types[i : i + 3] for i in range(0, len(types), 3)), lambda frame: frame))
     assert len(frames) > 1 and sum(frame["customer_id"].nunique() for frame in frames) == types["customer_id"].nunique()
     assert sum(map(len, frames)) == len(types)
+
+
+def test_a_repaired_plan_reads_its_sources_once(spark, elig):
+    plan = spark.createDataFrame([(1, "a", "Monday")], "CustomerId long, product string, day string")
+    assert "LogicalRDD" not in replan.repair_plan(elig, plan)._jdf.queryExecution().optimizedPlan().toString()
