@@ -5,7 +5,8 @@ more than once; only their own times count.
 
 ``daily_score`` follows the schedule's score without scheduling everyone again for each day. A customer's schedule depends
 on its own rows alone, so it is computed once for the drop and once for each date on which the customer's rows changed.
-What it adds to or takes from the company's totals is then summed by date.
+A row moves once, to the day profiles of all these dates, and is placed for each of them there. What the schedule adds to
+or takes from the company's totals is then summed by date.
 """
 
 from __future__ import annotations
@@ -15,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from slotplan.functions.days import DAY_COLUMNS, flag_sum
+from slotplan.functions.draws import draw_units
+from slotplan.operators.assign import DEFAULT_RANDOM_SEED, DEFAULT_ROULETTE_SEED, RANDOM_UNITS, ROULETTE_UNITS, pick
 from slotplan.operators.changes import PAIR
 from slotplan.operators.eligibility import ELIGIBILITY_COLUMNS
-from slotplan.plans.schedule import fitness_of
-from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, attach_known, attach_per_customer, customer_line_counts
+from slotplan.operators.metrics import assigned_fitness
+from slotplan.operators.profile import CUT_COLUMNS, SUPPLY_COLUMNS, roulette_profile
+from slotplan.plans.skew import DEFAULT_ROWS_PER_TASK, attach_known, attach_per_customer
+from slotplan.sources.sinks import stored
 
 BEFORE_ALL = -(1 << 31)  # day number of the state that the drop describes
 
@@ -61,32 +66,61 @@ def eligibility_history(elig: DataFrame, updates: DataFrame, rows_per_task: int
     return dropped.unionByName(upserts.where(flag_sum() > 0))
 
 
+def supply_by_day(history: DataFrame) -> DataFrame:
+    """Each customer's supply, as ``profile.supply`` gives it, on every day number on which rows begin or end.
+
+    ``history`` has eligibility rows with ``_from`` and ``_to``, the first day on which a row holds and on which it no longer
+    does. Only beginnings and ends are counted, not the days between.
+    """
+    turns = F.array(*[F.struct(F.col(c).alias("day"), F.lit(sign).alias("sign")) for c, sign in (("_from", 1), ("_to", -1))])
+    turns = history.select("customer_id", *DAY_COLUMNS, F.inline(turns)).where(F.col("day").isNotNull())
+    steps = turns.groupBy("customer_id", "day").agg(
+        *[F.sum(F.col(c) * F.col("sign")).alias(s) for c, s in zip(DAY_COLUMNS, SUPPLY_COLUMNS)],
+        F.sum("sign").alias("n_lines"),
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    sums = [F.sum(c).over(so_far).alias(c) for c in (*SUPPLY_COLUMNS, "n_lines")]
+    return steps.select("customer_id", "day", *sums).withColumn("total", F.expr(" + ".join(SUPPLY_COLUMNS)))
+
+
 def daily_score(elig: DataFrame, updates: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """The schedule's score at the end of each UTC date with changes: date, customers, total_fitness, score.
 
     All changes before the midnight that ends a date apply, whenever they arrived. The score is null without customers.
+    Needs ``spark.checkpoint.dir``.
     """
-    changed = updates.select("customer_id", utc_day(F.col("changed_at")).alias("day")).distinct()
-    # At most one entry for each date of the feed.
-    days = changed.groupBy("customer_id").agg(F.collect_list("day").alias("_days"))
-
     history = eligibility_history(elig, updates, rows_per_task)
     starts = F.coalesce(utc_day(F.col("valid_from")), F.lit(BEFORE_ALL))
     history = history.select(*ELIGIBILITY_COLUMNS, starts.alias("_from"), utc_day(F.col("valid_to")).alias("_to"))
     history = history.where(F.col("_to").isNull() | (F.col("_from") < F.col("_to")))  # else gone by midnight
-    facts = customer_line_counts(history).join(days, "customer_id", "left")
-    history = attach_per_customer(history, facts, rows_per_task)
-    every = F.concat(F.array(F.lit(BEFORE_ALL)), F.coalesce("_days", F.array().cast("array<int>")))
-    lives = F.filter(every, lambda day: (day >= F.col("_from")) & (F.col("_to").isNull() | (day < F.col("_to"))))
-    states = history.select(*ELIGIBILITY_COLUMNS, F.explode(lives).alias("day"))
+    history = stored(history.where(F.col("customer_id").isNotNull()), "day-history")
 
     keys = ["customer_id", "day"]
-    fitness = fitness_of(states, rows_per_task=rows_per_task, keys=keys)
-    # A change can leave a customer without rows; its date is then in ``changed`` alone.
-    steps = fitness.join(changed, keys, "full").withColumn("here", F.col("fitness").isNotNull().cast("long"))
-    steps = steps.select(*keys, "here", F.coalesce("fitness", F.lit(0)).cast("long").alias("fitness"))
+    states = supply_by_day(history)
+    # At most one entry for each date of the feed. A customer's size is the number of rows to place on all its dates.
+    wheels = F.collect_list(F.struct("day", "m", *CUT_COLUMNS)).alias("_wheels")
+    facts = roulette_profile(states, keys).groupBy("customer_id").agg(F.sum("n_lines").alias("n_lines"), wheels)
+    facts = stored(facts, "day-wheels")
+    # A row's draws are the same on all dates, and it is only repeated after it has moved.
+    draws = [
+        F.when(flag_sum() > 1, draw_units(seed, F.col("customer_id"), F.col("product"))).alias(units)
+        for seed, units in ((DEFAULT_RANDOM_SEED, RANDOM_UNITS), (DEFAULT_ROULETTE_SEED, ROULETTE_UNITS))
+    ]
+    rows = attach_per_customer(history, facts, rows_per_task).select("*", *draws)
+    rows = rows.select("customer_id", *DAY_COLUMNS, RANDOM_UNITS, ROULETTE_UNITS, "_from", "_to", F.inline("_wheels"))
+    rows = rows.where((F.col("day") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("day") < F.col("_to"))))
+    picked = pick("assign", DEFAULT_RANDOM_SEED, DEFAULT_ROULETTE_SEED, drawn=True)
+    fitness = assigned_fitness(rows.select(*keys, picked.alias("day_id")), keys)
+
+    # A change can leave a customer without rows.
+    gone = states.where("n_lines = 0").select(*keys, F.lit(0).alias("here"), F.lit(0).alias("fitness"))
+    steps = fitness.select(*keys, F.lit(1).alias("here"), "fitness").unionByName(gone)
+    steps = steps.select(*keys, *[F.col(c).cast("long").alias(c) for c in ("here", "fitness")])
     previous = Window.partitionBy("customer_id").orderBy("day")
     steps = steps.select("day", *[(F.col(c) - F.lag(c, 1, 0).over(previous)).alias(c) for c in ("here", "fitness")])
+    # Dates whose changes alter nothing count too.
+    dates = updates.select(utc_day(F.col("changed_at")).alias("day")).where("day is not null").distinct()
+    steps = steps.unionByName(dates.select("day", *[F.lit(0).cast("long").alias(c) for c in ("here", "fitness")]))
     steps = steps.groupBy("day").agg(F.sum("here").alias("here"), F.sum("fitness").alias("fitness"))
 
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row a date

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slotplan.functions.days import DAY_COLUMNS
 from slotplan.operators.changes import merge_eligibility
-from slotplan.operators.history import daily_score, eligibility_history
+from slotplan.operators.history import daily_score, eligibility_history, supply_by_day
 from slotplan.plans.schedule import build_schedule
 from slotplan.sources.tables import UPDATE_SCHEMA
 
@@ -99,3 +99,10 @@ def test_score_of_days_without_customers(spark, tables):
     rows = daily_score(elig, spark.createDataFrame(gone, UPDATE_SCHEMA)).collect()
     assert list(map(tuple, rows)) == [(date(2026, 11, 2), 0, 0, None)]
     assert daily_score(elig, tables[1].limit(0)).count() == 0
+
+
+def test_supply_follows_rows_that_begin_and_end(spark):
+    rows = [(1, *[1, 1, 0, 0, 0, 0], 0, 5), (1, *[1, 0, 0, 0, 0, 0], 3, None), (2, *[0, 0, 0, 0, 0, 1], 0, 3)]
+    history = spark.createDataFrame(rows, "customer_id long, " + ", ".join(f"{c} int" for c in DAY_COLUMNS) + ", _from int, _to int")
+    found = {(r.customer_id, r.day): (r.n_lines, r.c1, r.c2, r.c6, r.total) for r in supply_by_day(history).collect()}
+    assert found == {(1, 0): (1, 1, 1, 0, 2), (1, 3): (2, 2, 1, 0, 3), (1, 5): (1, 1, 0, 0, 1), (2, 0): (1, 0, 0, 1, 1), (2, 3): (0,) * 5}
